@@ -1,0 +1,4 @@
+"""DuckDB SQL stating what several queries return, over the input tables registered as views
+under their names. Tests compare the Spark queries with these statements."""
+
+ORACLE_SQL: dict[str, str] = {}
