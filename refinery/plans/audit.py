@@ -333,3 +333,91 @@ def run_health_by_category(spark: SparkSession, root: str) -> DataFrame:
                       F.sum("Initial_Count_Of_Records").cast("long").alias("records_in"),
                       F.sum("Count_Of_Processed_Records").cast("long").alias("records_out"),
                       F.avg(seconds / F.lit(1_000_000.0)).alias("avg_seconds")))
+
+
+# -- SQL statements of the same results, for DuckDB over the input tables --------------------
+
+FIND_CATEGORY_IDS_SQL = """
+SELECT File_Category_Id FROM file_categories WHERE File_Category_Name = 'SocialMedia'
+"""
+
+AUDIT_MAX_KEYS_SQL = """
+SELECT 'file_categories' AS table_name, max(File_Category_Id)::BIGINT AS max_id FROM file_categories
+UNION ALL SELECT 'file_registry', max(File_Id)::BIGINT FROM file_registry
+UNION ALL SELECT 'run_log', max(Processing_File_Id)::BIGINT FROM run_log
+UNION ALL SELECT 'error_messages', max(Error_Id)::BIGINT FROM error_messages
+"""
+
+REGISTRY_ORPHAN_CATEGORIES_SQL = """
+SELECT File_Id, File_Category_Id, File_Name FROM file_registry r
+WHERE NOT EXISTS (SELECT 1 FROM file_categories c WHERE c.File_Category_Id = r.File_Category_Id)
+"""
+
+RUN_LOG_ORPHAN_FILES_SQL = """
+SELECT Processing_File_Id, File_Id FROM run_log l
+WHERE NOT EXISTS (SELECT 1 FROM file_registry r WHERE r.File_Id = l.File_Id)
+"""
+
+PENDING_LANDED_FILES_SQL = """
+SELECT Arrival_Id, File_Path, Arrived_At FROM landed_files l
+WHERE NOT EXISTS (SELECT 1 FROM file_registry r WHERE r.File_Name = l.File_Path)
+"""
+
+RERUN_HISTORY_SQL = """
+WITH names AS (
+  SELECT File_Name, count(*) AS registrations FROM file_registry GROUP BY File_Name HAVING count(*) >= 2
+), runs AS (
+  SELECT r.File_Name, l.Process_StartTime,
+         (l.Count_Of_Processed_Records < l.Initial_Count_Of_Records OR l.Input_File_Size = '0') AS failed
+  FROM file_registry r JOIN run_log l ON l.File_Id = r.File_Id
+  WHERE r.File_Name IN (SELECT File_Name FROM names)
+)
+SELECT n.File_Name, n.registrations::BIGINT AS registrations,
+       count(u.File_Name)::BIGINT AS runs,
+       count(*) FILTER (WHERE u.failed)::BIGINT AS failed_runs,
+       max(u.Process_StartTime) AS last_start
+FROM names n LEFT JOIN runs u ON u.File_Name = n.File_Name
+GROUP BY n.File_Name, n.registrations
+"""
+
+RUN_HEALTH_BY_CATEGORY_SQL = """
+SELECT c.File_Category_Name, strftime(l.Process_StartTime, '%Y-%m') AS month,
+       count(*)::BIGINT AS runs,
+       count(*) FILTER (WHERE l.Count_Of_Processed_Records < l.Initial_Count_Of_Records
+                          OR l.Input_File_Size = '0')::BIGINT AS failed_runs,
+       sum(l.Initial_Count_Of_Records)::BIGINT AS records_in,
+       sum(l.Count_Of_Processed_Records)::BIGINT AS records_out,
+       avg(epoch_us(l.Process_End_Time) - epoch_us(l.Process_StartTime)) / 1e6 AS avg_seconds
+FROM run_log l
+LEFT JOIN file_registry r ON r.File_Id = l.File_Id
+LEFT JOIN file_categories c ON c.File_Category_Id = r.File_Category_Id
+GROUP BY 1, 2
+"""
+
+UPSERT_FILE_CATEGORIES_SQL = """
+WITH firsts AS (
+  SELECT File_Category_Name, min((Arrived_At, Arrival_Id)) AS first_seen
+  FROM landed_files WHERE File_Category_Name IS NOT NULL GROUP BY File_Category_Name
+), fresh AS (
+  SELECT File_Category_Name, first_seen FROM firsts
+  WHERE File_Category_Name NOT IN (SELECT File_Category_Name FROM file_categories)
+)
+SELECT File_Category_Id, File_Category_Name, Schema_Text FROM file_categories
+UNION ALL
+SELECT (SELECT max(File_Category_Id) FROM file_categories)
+         + row_number() OVER (ORDER BY first_seen, File_Category_Name),
+       File_Category_Name, NULL::BLOB
+FROM fresh
+"""
+
+REGISTER_LANDED_FILES_SQL = """
+WITH categories AS (
+""" + UPSERT_FILE_CATEGORIES_SQL + """
+), ids AS (
+  SELECT File_Category_Name, min(File_Category_Id) AS File_Category_Id FROM categories GROUP BY 1
+)
+SELECT l.Arrival_Id,
+       (SELECT max(File_Id) FROM file_registry) + row_number() OVER (ORDER BY l.Arrived_At, l.Arrival_Id) AS File_Id,
+       i.File_Category_Id, l.File_Path AS File_Name
+FROM landed_files l JOIN ids i ON i.File_Category_Name = l.File_Category_Name
+"""

@@ -198,3 +198,102 @@ def collision_severity_by_conditions(spark: SparkSession, root: str) -> DataFram
                   .agg(F.count(F.lit(1)).cast("long").alias("collisions"),
                        F.coalesce(F.sum("number_killed"), F.lit(0)).cast("long").alias("killed"),
                        F.coalesce(F.sum("number_injured"), F.lit(0)).cast("long").alias("injured")))
+
+
+# -- SQL statements of the same results, for DuckDB over the input tables --------------------
+
+def _feed_columns() -> list[str]:
+    from refinery.sources.schemas import COLLISION_REPORTS
+
+    return [c.strip().split(" ")[0] for c in COLLISION_REPORTS.split(",")]
+
+
+def _string_columns() -> list[str]:
+    from refinery.sources.schemas import COLLISION_REPORTS
+
+    return [c.strip().split(" ")[0] for c in COLLISION_REPORTS.split(",") if c.strip().endswith("STRING")]
+
+
+_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in _feed_columns() if c not in (KEY, *VERSION_ORDER))
+
+CURRENT_COLLISIONS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY data_updated_at DESC, data_loaded_at DESC,
+                               number_injured DESC NULLS LAST, {_TIE_BREAK}) AS rn
+  FROM collision_reports) WHERE rn = 1
+"""
+
+_DATETIME_OK = ("(regexp_full_match(collision_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+                "AND try_strptime(collision_datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
+
+COLLISION_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT case_id, 'collision_datetime' AS column_name, 'type' AS rule, "
+     f"'value does not convert to the declared type' AS error_message, collision_datetime AS value FROM cur "
+     f"WHERE collision_datetime IS NOT NULL AND NOT {_DATETIME_OK}",
+     "SELECT case_id, 'intersection', 'type', 'value does not convert to the declared type', intersection FROM cur "
+     "WHERE intersection IS NOT NULL AND intersection NOT IN ('Y', 'N')"]
+    + [f"SELECT case_id, '{c}', 'length', 'value is longer than the declared length', {c} FROM cur "
+       f"WHERE length({c}) > {COLLISION_LENGTHS.get(c, 100)}"
+       for c in _string_columns() if c not in TYPED_TEXT])
+
+QUARANTINE_COLLISION_REPORTS_SQL = f"""
+WITH cur AS ({CURRENT_COLLISIONS_SQL})
+{COLLISION_VIOLATIONS_SQL}
+"""
+
+LOADED_COLLISIONS_SQL = f"""
+WITH cur AS ({CURRENT_COLLISIONS_SQL})
+SELECT row_number() OVER (ORDER BY case_id) AS collision_id, * FROM cur
+WHERE case_id NOT IN (SELECT case_id FROM ({COLLISION_VIOLATIONS_SQL}))
+"""
+
+LOAD_COLLISION_SCHEMA_SQL = f"""
+SELECT collision_id, ts AS collision_datetime, ts::DATE AS collision_date, strftime(ts, '%H:%M:%S') AS collision_time,
+       year(ts)::INTEGER AS accident_year, dayname(ts) AS day_of_week, time_cat, collision_severity,
+       type_of_collision,
+       CASE intersection WHEN 'Y' THEN true WHEN 'N' THEN false END AS intersection,
+       CASE WHEN tb_longitude BETWEEN -180 AND 180 AND tb_latitude BETWEEN -90 AND 90
+            THEN 'POINT (' || printf('%.7f', tb_longitude) || ' ' || printf('%.7f', tb_latitude) || ')' END AS point
+FROM (SELECT *, strptime(collision_datetime, '%Y-%m-%d %H:%M:%S') AS ts FROM ({LOADED_COLLISIONS_SQL}))
+"""
+
+
+def _child_sql(name: str) -> str:
+    for table, id_col, cols in CHILD_TABLES:
+        if table == name:
+            picked = ", ".join(f"{c}::INTEGER AS {c}" if c in INTEGER_COLUMNS else c for c in cols)
+            return f"SELECT collision_id AS {id_col}, collision_id, {picked} FROM ({LOADED_COLLISIONS_SQL})"
+    raise KeyError(name)
+
+
+COLLISION_LOCATION_TABLE_SQL = _child_sql("Location")
+COLLISION_WEATHER_TABLE_SQL = _child_sql("Weather")
+COLLISION_ROAD_CONDITION_TABLE_SQL = _child_sql("RoadCondition")
+COLLISION_PARTY_TABLE_SQL = _child_sql("InvolvedParties")
+COLLISION_VIOLATION_TABLE_SQL = _child_sql("Violations")
+COLLISION_INJURY_DETAILS_SQL = _child_sql("InjuryDetails")
+COLLISION_METADATA_TABLE_SQL = _child_sql("Metadata")
+
+COLLISION_CASE_DUPLICATES_SQL = """
+SELECT case_id, sum(n)::BIGINT AS row_count, count(*)::BIGINT AS distinct_rows,
+       count(DISTINCT data_updated_at)::BIGINT AS versions
+FROM (SELECT *, count(*) AS n FROM collision_reports GROUP BY ALL) GROUP BY case_id HAVING sum(n) >= 2
+"""
+
+COLLISION_SEVERITY_BY_CONDITIONS_SQL = f"""
+SELECT collision_severity, weather_1, lighting, count(*)::BIGINT AS collisions,
+       coalesce(sum(number_killed), 0)::BIGINT AS killed, coalesce(sum(number_injured), 0)::BIGINT AS injured
+FROM ({LOADED_COLLISIONS_SQL}) GROUP BY 1, 2, 3
+"""
+
+CASCADE_DELETE_COLLISIONS_SQL = f"""
+WITH c AS ({LOAD_COLLISION_SCHEMA_SQL}),
+n AS (SELECT count(*)::BIGINT AS before, count(*) FILTER (WHERE collision_date IS NULL
+                                                           OR collision_date >= DATE '2019-01-01')::BIGINT AS after
+      FROM c)
+SELECT t.table_name, n.before AS rows_before, n.after AS rows_after
+FROM n, (VALUES ('Collision'), ('Location'), ('Weather'), ('RoadCondition'), ('InvolvedParties'), ('Violations'),
+                ('InjuryDetails'), ('Metadata')) AS t(table_name)
+"""
+
+UPSERT_COLLISION_REVISIONS_SQL = CURRENT_COLLISIONS_SQL

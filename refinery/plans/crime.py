@@ -154,3 +154,96 @@ def late_incident_arrivals(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("long").alias("rows"),
                  F.count_if(F.col("__delay") > F.lit(7 * day_us)).cast("long").alias("late_rows"),
                  F.floor(F.max("__delay") / F.lit(day_us)).cast("long").alias("max_delay_days")))
+
+
+# -- SQL statements of the same results, for DuckDB over the input tables --------------------
+
+def _feed_columns() -> list[str]:
+    from refinery.sources.schemas import INCIDENT_REPORTS
+
+    return [c.strip().split(" ")[0] for c in INCIDENT_REPORTS.split(",")]
+
+
+_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in _feed_columns() if c not in (KEY, *VERSION_ORDER))
+
+CURRENT_INCIDENTS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY PdId ORDER BY data_as_of DESC, data_loaded_at DESC,
+                               Resolution DESC NULLS LAST, {_TIE_BREAK}) AS rn
+  FROM incident_reports) WHERE rn = 1
+"""
+
+_DATE_OK = "(regexp_full_match(Date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND try_strptime(Date, '%m/%d/%Y') IS NOT NULL)"
+_TIME_OK = "regexp_full_match(Time, '([01][0-9]|2[0-3]):[0-5][0-9]')"
+
+INCIDENT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT PdId, '{c}' AS column_name, 'length' AS rule, 'value is longer than the declared length' AS error_message, "
+     f"{c} AS value FROM cur WHERE length({c}) > {n}" for c, n in INCIDENT_LENGTHS.items()]
+    + [f"SELECT PdId, 'Date', 'type', 'timestamp is not a valid date and time', Date FROM cur "
+       f"WHERE Date IS NOT NULL AND NOT {_DATE_OK}",
+       f"SELECT PdId, 'Time', 'type', 'timestamp is not a valid date and time', Time FROM cur "
+       f"WHERE Time IS NOT NULL AND NOT {_TIME_OK}"])
+
+QUARANTINE_INCIDENT_REPORTS_SQL = f"""
+WITH cur AS ({CURRENT_INCIDENTS_SQL})
+{INCIDENT_VIOLATIONS_SQL}
+"""
+
+LOADED_INCIDENTS_SQL = f"""
+WITH cur AS ({CURRENT_INCIDENTS_SQL}),
+bad AS (SELECT PdId FROM ({INCIDENT_VIOLATIONS_SQL})),
+firsts AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY IncidentNum ORDER BY PdId) AS rn FROM cur) WHERE rn = 1)
+SELECT * FROM firsts WHERE PdId NOT IN (SELECT PdId FROM bad)
+"""
+
+INCIDENT_LOCATION_TABLE_SQL = f"""
+SELECT row_number() OVER (ORDER BY min(IncidentNum)) AS LocationID, Address, PdDistrict, Latitude, Longitude,
+       CASE WHEN Longitude BETWEEN -180 AND 180 AND Latitude BETWEEN -90 AND 90
+            THEN 'POINT (' || printf('%.7f', Longitude) || ' ' || printf('%.7f', Latitude) || ')' END AS Location
+FROM ({LOADED_INCIDENTS_SQL}) GROUP BY Address, PdDistrict, Latitude, Longitude
+"""
+
+LOAD_CRIME_SCHEMA_SQL = f"""
+WITH loaded AS ({LOADED_INCIDENTS_SQL}), loc AS ({INCIDENT_LOCATION_TABLE_SQL})
+SELECT row_number() OVER (ORDER BY i.IncidentNum) AS IncidentID, i.IncidentNum, i.IncidentCode, i.Category,
+       i.Description,
+       CASE WHEN i.Date IS NOT NULL AND i.Time IS NOT NULL
+            THEN strptime(i.Date || ' ' || i.Time, '%m/%d/%Y %H:%M') END AS DateTime,
+       i.DayOfWeek, i.Resolution, l.LocationID
+FROM loaded i JOIN loc l
+  ON l.Address IS NOT DISTINCT FROM i.Address AND l.PdDistrict IS NOT DISTINCT FROM i.PdDistrict
+ AND l.Latitude IS NOT DISTINCT FROM i.Latitude AND l.Longitude IS NOT DISTINCT FROM i.Longitude
+"""
+
+INCIDENT_PDID_DUPLICATES_SQL = """
+SELECT PdId, sum(n)::BIGINT AS row_count, count(*)::BIGINT AS distinct_rows,
+       count(DISTINCT data_as_of)::BIGINT AS versions
+FROM (SELECT *, count(*) AS n FROM incident_reports GROUP BY ALL) GROUP BY PdId HAVING sum(n) >= 2
+"""
+
+INCIDENT_NUMBER_CONFLICTS_SQL = f"""
+SELECT IncidentNum, count(DISTINCT PdId)::BIGINT AS offense_count, min(PdId) AS kept_PdId
+FROM ({CURRENT_INCIDENTS_SQL}) GROUP BY IncidentNum HAVING count(DISTINCT PdId) >= 2
+"""
+
+INCIDENTS_BY_DISTRICT_MONTH_SQL = f"""
+SELECT PdDistrict, strftime(strptime(Date || ' ' || Time, '%m/%d/%Y %H:%M'), '%Y-%m') AS month,
+       count(*)::BIGINT AS incidents
+FROM ({LOADED_INCIDENTS_SQL}) GROUP BY 1, 2
+"""
+
+LATE_INCIDENT_ARRIVALS_SQL = f"""
+WITH rows AS (
+  SELECT DISTINCT * FROM incident_reports WHERE Date IS NOT NULL AND Time IS NOT NULL AND {_DATE_OK} AND {_TIME_OK}
+), timed AS (
+  SELECT PdDistrict,
+         epoch_us(data_loaded_at) - epoch_us(strptime(Date || ' ' || Time, '%m/%d/%Y %H:%M')) AS delay_us
+  FROM rows
+)
+SELECT PdDistrict, count(*)::BIGINT AS rows, count(*) FILTER (WHERE delay_us > 7 * 86400000000)::BIGINT AS late_rows,
+       floor(max(delay_us) / 86400000000.0)::BIGINT AS max_delay_days
+FROM timed GROUP BY PdDistrict
+"""
+
+UPSERT_INCIDENT_REVISIONS_SQL = CURRENT_INCIDENTS_SQL

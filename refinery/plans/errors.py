@@ -48,3 +48,37 @@ def run_error_summary(spark: SparkSession, root: str) -> DataFrame:
         part = error_summary(rows, key).select(F.lit(source).alias("source_table"), "error_records", "distinct_errors")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# -- SQL statements of the same results, for DuckDB over the input tables --------------------
+
+def _violation_sources() -> list[tuple[str, str, str]]:
+    from refinery.plans import collisions, crime, parking, survey
+
+    return [
+        ("parking_meters", "OBJECTID", parking.QUARANTINE_PARKING_METERS_SQL),
+        ("incident_reports", "PdId", crime.QUARANTINE_INCIDENT_REPORTS_SQL),
+        ("collision_reports", "case_id", collisions.QUARANTINE_COLLISION_REPORTS_SQL),
+        ("survey_responses", "user_id", survey.QUARANTINE_SURVEY_RESPONSES_SQL),
+    ]
+
+
+def _messages_sql() -> str:
+    return "\nUNION\n".join(f"SELECT error_message FROM ({sql})" for _, _, sql in _violation_sources())
+
+
+def _summary_sql() -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS source_table, count(DISTINCT {k})::BIGINT AS error_records, "
+        f"count(DISTINCT error_message)::BIGINT AS distinct_errors FROM ({sql})" for t, k, sql in _violation_sources())
+
+
+ERROR_MESSAGE_CATALOG_SQL = f"""
+SELECT Error_Id, Error_Message FROM error_messages
+UNION ALL
+SELECT (SELECT max(Error_Id) FROM error_messages) + row_number() OVER (ORDER BY error_message) AS Error_Id,
+       error_message AS Error_Message
+FROM ({_messages_sql()}) WHERE error_message NOT IN (SELECT Error_Message FROM error_messages)
+"""
+
+RUN_ERROR_SUMMARY_SQL = _summary_sql()

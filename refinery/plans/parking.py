@@ -209,3 +209,77 @@ def meter_status_by_district(spark: SparkSession, root: str) -> DataFrame:
     cleaned = clean_meters(read_meters(spark, root))
     return (cleaned.groupBy("PM_DISTRICT_ID", "ACTIVE_METER_FLAG_DESC")
                    .agg(F.count_distinct(KEY).cast("long").alias("meters")))
+
+
+# -- SQL statements of the same results, for DuckDB over the input tables --------------------
+
+_STRING_50 = ("REASON_CODE", "SMART_METER_FLAG", "CAP_COLOR", "PCO_BEAT", "OLD_RATE_AREA", "PARITY_DIGIT_POSITION",
+              "ORIENTATION", "LEGISLATION_DT", "WORK_ORDER", "COLLECTION_ROUTE", "COLLECTION_SUBROUTE", "PMR_ROUTE",
+              "MS_PAY_STATION_ID", "NFC_KEY", "SPT_CODE", "SUPERVISOR_DISTRICT", "ON_OFFSTREET_TYPE")
+_LENGTH_RULES = [*METER_LENGTHS.items(), *[(c, 50) for c in _STRING_50]]
+
+METER_VIOLATIONS_SQL = "\nUNION\n".join(
+    ["SELECT OBJECTID, 'STREET_NAME' AS column_name, 'required' AS rule, 'required value is missing' AS error_message, "
+     "NULL::VARCHAR AS value FROM parking_meters WHERE STREET_NAME IS NULL"]
+    + [f"SELECT OBJECTID, '{c}', 'length', 'value is longer than the declared length', {c} FROM parking_meters "
+       f"WHERE length({c}) > {n}" for c, n in _LENGTH_RULES]
+    + ["SELECT OBJECTID, 'STREET_NUM', 'type', 'value does not convert to the declared type', STREET_NUM "
+       "FROM parking_meters WHERE STREET_NUM IS NOT NULL AND NOT (regexp_full_match(STREET_NUM, '[+-]?[0-9]+') "
+       "AND TRY_CAST(STREET_NUM AS HUGEINT) BETWEEN -2147483648 AND 2147483647)"])
+
+VALID_METERS_SQL = f"""
+SELECT DISTINCT * FROM parking_meters
+WHERE OBJECTID NOT IN (SELECT OBJECTID FROM ({METER_VIOLATIONS_SQL}))
+"""
+
+QUARANTINE_PARKING_METERS_SQL = METER_VIOLATIONS_SQL
+
+CLEAN_PARKING_METERS_SQL = """
+SELECT * EXCLUDE (SENSOR_FLAG, OSP_ID, SMART_METER_FLAG, PCO_BEAT, OLD_RATE_AREA, PARITY_DIGIT_POSITION, ORIENTATION,
+                  LEGISLATION_REF, LEGISLATION_DT, COMMENTS, NFC_KEY, SPT_CODE, data_as_of, data_loaded_at),
+       CASE ON_OFFSTREET_TYPE WHEN 'ON' THEN 'ON_STREET' WHEN 'OFF' THEN 'OFF_STREET' END AS ON_OFFSTREET_TYPE_DESC,
+       CASE ACTIVE_METER_FLAG WHEN 'M' THEN 'Active' WHEN 'T' THEN 'Temporarily Inactive'
+            WHEN 'P' THEN 'pay-by-license plate Pay-station' WHEN 'L' THEN 'Legislated for future meter install'
+            WHEN 'U' THEN 'Unmetered' END AS ACTIVE_METER_FLAG_DESC
+FROM parking_meters
+"""
+
+PARKING_OBJECTID_DUPLICATES_SQL = """
+SELECT OBJECTID, count(*)::BIGINT AS row_count FROM parking_meters GROUP BY OBJECTID HAVING count(*) >= 2
+"""
+
+PARKING_DISTRICT_TABLE_SQL = f"""
+SELECT DISTINCT PM_DISTRICT_ID, NULL::VARCHAR AS District_Name FROM ({VALID_METERS_SQL}) WHERE PM_DISTRICT_ID IS NOT NULL
+"""
+
+PARKING_SPACE_TABLE_SQL = f"""
+SELECT DISTINCT PARKING_SPACE_ID, NULL::VARCHAR AS Location_Description, NULL::VARCHAR AS Space_Type
+FROM ({VALID_METERS_SQL}) WHERE PARKING_SPACE_ID IS NOT NULL
+"""
+
+OFF_STREET_PARKING_TABLE_SQL = f"""
+SELECT DISTINCT OSP_ID, NULL::VARCHAR AS Name, NULL::VARCHAR AS Location FROM ({VALID_METERS_SQL}) WHERE OSP_ID IS NOT NULL
+"""
+
+STREET_TABLE_SQL = f"""
+SELECT STREET_ID, STREET_NAME, STREET_SEG_CTRLN_ID, ORIENTATION FROM (
+  SELECT *, row_number() OVER (PARTITION BY STREET_ID ORDER BY OBJECTID) AS rn
+  FROM ({VALID_METERS_SQL}) WHERE STREET_ID IS NOT NULL) WHERE rn = 1
+"""
+
+LOAD_PARKING_SCHEMA_SQL = f"""
+SELECT * EXCLUDE (data_as_of, data_loaded_at) REPLACE (TRY_CAST(STREET_NUM AS BIGINT) AS STREET_NUM),
+       data_as_of AS DATA_AS_OF, data_loaded_at AS DATA_LOADED_AT
+FROM ({VALID_METERS_SQL})
+"""
+
+METER_STATUS_BY_DISTRICT_SQL = f"""
+SELECT PM_DISTRICT_ID, ACTIVE_METER_FLAG_DESC, count(DISTINCT OBJECTID)::BIGINT AS meters
+FROM ({CLEAN_PARKING_METERS_SQL}) GROUP BY 1, 2
+"""
+
+RECORD_ERROR_ROWS_SQL = f"""
+SELECT row_number() OVER (ORDER BY OBJECTID) AS Record_ID, OBJECTID, count(*)::BIGINT AS error_count,
+       (SELECT max(Processing_File_Id) + 1 FROM run_log) AS Processing_File_Id
+FROM ({METER_VIOLATIONS_SQL}) GROUP BY OBJECTID
+"""

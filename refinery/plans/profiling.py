@@ -120,3 +120,30 @@ def approx_survey_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_duplicate_rate(spark: SparkSession, root: str) -> DataFrame:
     return _union([duplicate_rate(read_table(spark, root, t), t) for t in RAW_TABLES])
+
+
+# -- SQL statements of the same results, for DuckDB over the input tables --------------------
+
+def _columns(table: str) -> list[tuple[str, bool]]:
+    from refinery.sources.schemas import DECLARED
+
+    return [(c.strip().split(" ")[0], c.strip().endswith("STRING")) for c in DECLARED[table].split(",")]
+
+
+def _blank_sql(table: str) -> str:
+    parts = []
+    for name, is_text in _columns(table):
+        blank = f"count(*) FILTER (WHERE regexp_full_match({name}, '[ \\t\\r\\n]*'))" if is_text else "0"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*)::BIGINT AS row_count, "
+            f"count(*) FILTER (WHERE {name} IS NULL)::BIGINT AS null_count, ({blank})::BIGINT AS blank_count, "
+            f"(count(*) - count(*) FILTER (WHERE {name} IS NULL) - ({blank}))::DOUBLE / count(*) AS filled_fraction "
+            f"FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_BLANK_PROFILE_SQL = "\nUNION ALL\n".join(_blank_sql(t) for t in RAW_TABLES)
+
+DISTINCT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t})::BIGINT AS row_count, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))::BIGINT AS distinct_rows" for t in PROFILED_TABLES)

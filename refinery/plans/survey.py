@@ -141,3 +141,73 @@ def survey_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     path = f"{workspace(spark, 'survey-csv')}/survey_responses.csv"
     write_csv(read_survey(spark, root), path)
     return read_csv(spark, path)
+
+
+# -- SQL statements of the same results, for DuckDB over the input tables --------------------
+
+_AGE_GROUP = ("CASE WHEN age >= 0 AND age < 100 THEN (floor(age / 5) * 5)::BIGINT || '-' || "
+              "(floor(age / 5) * 5 + 4)::BIGINT END")
+
+GENDER_REFERENCE_SQL = """
+SELECT row_number() OVER (ORDER BY min(user_id), gender NULLS FIRST) AS GenderID, gender AS GenderDescription
+FROM survey_responses GROUP BY gender
+"""
+
+AGE_GROUP_REFERENCE_SQL = f"""
+SELECT row_number() OVER (ORDER BY min(user_id), label NULLS FIRST) AS AgeGroupID, label AS AgeGroupName
+FROM (SELECT user_id, {_AGE_GROUP} AS label FROM survey_responses) GROUP BY label
+"""
+
+UNMATCHED_SURVEY_LABELS_SQL = """
+SELECT 'country' AS column_name, country AS label, count(*)::BIGINT AS row_count FROM survey_responses
+WHERE country IS NULL OR country NOT IN ('United States', 'Canada', 'United Kingdom', 'Australia', 'India')
+GROUP BY country
+UNION ALL
+SELECT 'primary_platform', primary_platform, count(*)::BIGINT FROM survey_responses
+WHERE primary_platform IS NULL OR primary_platform NOT IN ('Facebook', 'Instagram', 'Twitter', 'TikTok', 'YouTube')
+GROUP BY primary_platform
+"""
+
+QUARANTINE_SURVEY_RESPONSES_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT user_id, 'gender' AS column_name, 'label' AS rule, gender AS value, 'unknown category label' AS error_message
+  FROM survey_responses WHERE gender NOT IN ('Male', 'Female', 'Other')
+  UNION ALL
+  SELECT user_id, 'country', 'label', country, 'unknown category label' FROM survey_responses
+  WHERE country NOT IN ('United States', 'Canada', 'United Kingdom', 'Australia', 'India')
+  UNION ALL
+  SELECT user_id, 'primary_platform', 'label', primary_platform, 'unknown category label' FROM survey_responses
+  WHERE primary_platform NOT IN ('Facebook', 'Instagram', 'Twitter', 'TikTok', 'YouTube')
+  UNION ALL
+  SELECT user_id, 'age', 'range', age::VARCHAR, 'value out of range' FROM survey_responses WHERE age < 0 OR age > 99
+  UNION ALL
+  SELECT user_id, 'monthly_income_usd', 'type', monthly_income_usd, 'value does not convert to the declared type'
+  FROM survey_responses
+  WHERE monthly_income_usd NOT IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
+                                   '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')
+    AND NOT regexp_full_match(monthly_income_usd, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+)
+"""
+
+SURVEY_DUPLICATE_RESPONSES_SQL = """
+SELECT user_id, sum(n)::BIGINT AS row_count, count(*)::BIGINT AS distinct_rows
+FROM (SELECT *, count(*) AS n FROM survey_responses GROUP BY ALL) GROUP BY user_id HAVING sum(n) >= 2
+"""
+
+SURVEY_USAGE_BY_AGE_GROUP_SQL = f"""
+WITH fact AS (
+  SELECT DISTINCT * EXCLUDE (age, gender, country, primary_platform),
+         {_AGE_GROUP} AS age_group,
+         CASE primary_platform WHEN 'Facebook' THEN 'Facebook' WHEN 'Instagram' THEN 'Instagram'
+              WHEN 'Twitter' THEN 'Twitter' WHEN 'TikTok' THEN 'TikTok' WHEN 'YouTube' THEN 'YouTube' END AS platform,
+         CASE gender WHEN 'Male' THEN 'M' WHEN 'Female' THEN 'F' WHEN 'Other' THEN 'O' END AS gender_code,
+         gender AS gender_raw, country IN ('United States', 'Canada', 'United Kingdom', 'Australia', 'India') AS c_ok,
+         country AS country_raw
+  FROM survey_responses
+)
+SELECT age_group AS AgeGroupName, platform AS PlatformName, count(DISTINCT user_id)::BIGINT AS respondents,
+       avg(daily_social_media_time_hrs) AS avg_social_media_hours
+FROM (SELECT DISTINCT * EXCLUDE (c_ok, country_raw),
+             CASE WHEN c_ok THEN country_raw END AS country_id FROM fact)
+GROUP BY 1, 2
+"""
