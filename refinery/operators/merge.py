@@ -2,7 +2,7 @@
 
 Rows live in ``bucket`` folders (a hash of the key), so a merge reads and rewrites only the
 buckets its batch touches. Each merge writes its buckets as a new version folder and then
-appends ``(version, bucket)`` rows to a small log; readers take, per bucket, the newest logged
+appends ``(version, bucket, tag)`` rows to a small log; readers take, per bucket, the newest logged
 version. A merge interrupted before its log rows are written leaves no trace, and repeating a
 merge with the same version and input rewrites the same folder with the same rows, which makes
 merges idempotent for a streaming sink that replays a batch after a restart.
@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from refinery.operators.versions import latest_versions
 
-LOG_SCHEMA = "version BIGINT, bucket INT"
+LOG_SCHEMA = "version BIGINT, bucket INT, tag STRING"
 
 
 class VersionedTable:
@@ -64,8 +64,19 @@ class VersionedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.option("basePath", self.path).parquet(*paths).drop("v", "bucket")
 
-    def merge(self, batch: DataFrame, version: int | None = None) -> int:
-        """Merge ``batch`` as ``version`` (the next one by default) and return the version."""
+    def version_of(self, tag: str) -> int | None:
+        row = self._log().filter(F.col("tag") == tag).agg(F.max("version").alias("v")).first()
+        return int(row["v"]) if row["v"] is not None else None
+
+    def merge(self, batch: DataFrame, version: int | None = None, tag: str | None = None) -> int:
+        """Merge ``batch`` and return its version.
+
+        ``tag`` names the batch (a stream's checkpoint and batch ID): a batch merged again
+        under the same tag reuses its version, so a replay rewrites instead of adding. Without
+        ``version`` or a known tag, the batch becomes the next version.
+        """
+        if version is None and tag is not None:
+            version = self.version_of(tag)
         version = version if version is not None else self.last_version() + 1
         columns = batch.columns
         keyed = batch.withColumn("bucket", self.bucket_of())
@@ -81,6 +92,6 @@ class VersionedTable:
         (merged.withColumn("bucket", self.bucket_of()).select(*columns, "bucket")
                .write.mode("overwrite").partitionBy("bucket")
                .parquet(f"{self.path}/v={version}"))
-        self.spark.createDataFrame([(version, b) for b in sorted(touched)], LOG_SCHEMA) \
+        self.spark.createDataFrame([(version, b, tag) for b in sorted(touched)], LOG_SCHEMA) \
             .write.mode("append").parquet(self.log_path)
         return version

@@ -1,8 +1,9 @@
 """Continuous latest-version merge of a revised feed.
 
-Each micro-batch is merged into a ``VersionedTable`` as version ``batch_id + 1``. The stream's
-checkpoint replays an unfinished batch with the same input after a restart, and a merge with the
-same version and input rewrites the same rows, so no batch is lost or merged twice. Late and
+Each micro-batch is merged into a ``VersionedTable`` under the tag ``<checkpoint>#<batch_id>``.
+The stream's checkpoint replays an unfinished batch with the same input after a restart; the
+replay finds its tag in the table's log, reuses that version and rewrites the same rows, so no
+batch is lost or merged twice. Late and
 out-of-order rows need no watermark: the merge keeps the greatest version whatever the arrival
 order, so an older row merged later never replaces a newer one.
 """
@@ -24,7 +25,7 @@ def start_upsert(stream: DataFrame, target: VersionedTable, checkpoint: str,
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            target.merge(batch, version=batch_id + 1)
+            target.merge(batch, tag=f"{checkpoint}#{batch_id}")
         finally:
             batch.unpersist()
 
