@@ -118,15 +118,19 @@ def cascade_delete(spark: SparkSession, root_in: str, root_out: str, doomed: Dat
     """Rewrite every table of the schema at ``root_in`` into ``root_out`` without the rows of the
     collisions listed in ``doomed`` (a ``collision_id`` column); returns row counts before and
     after per table. Children go first and the parent last, so a reader never sees a child
-    whose parent is already gone."""
+    whose parent is already gone. Both counts are observed during each table's rewrite, so a
+    table is read once."""
+    from pyspark.sql import Observation
+
     names = ["Collision"] + [t for t, _, _ in CHILD_TABLES]
     ids = doomed.select("collision_id").distinct()
     counts = {}
     for name in reversed(names):
-        before = spark.read.parquet(f"{root_in}/{name}")
-        after = before.join(ids, "collision_id", "left_anti")
+        seen_before, seen_after = Observation(f"{name}_before"), Observation(f"{name}_after")
+        before = spark.read.parquet(f"{root_in}/{name}").observe(seen_before, F.count(F.lit(1)).alias("n"))
+        after = before.join(ids, "collision_id", "left_anti").observe(seen_after, F.count(F.lit(1)).alias("n"))
         write_table(after, f"{root_out}/{name}")
-        counts[name] = (before.count(), spark.read.parquet(f"{root_out}/{name}").count())
+        counts[name] = (int(seen_before.get["n"]), int(seen_after.get["n"]))
     return [(n, *counts[n]) for n in names]
 
 

@@ -10,15 +10,23 @@ from refinery.operators.quality import error_summary
 from refinery.sources.tables import read_declared
 
 
-def quarantines(spark: SparkSession, root: str) -> list[tuple[str, str, DataFrame]]:
-    """(source table, record key, violation rows) of the four quarantine jobs."""
+def quarantines(spark: SparkSession, root: str) -> list[tuple[str, str, DataFrame, set[str]]]:
+    """(source table, record key, violation rows, messages its checks can produce) of the four
+    quarantine jobs."""
     from refinery.plans import collisions, crime, parking, survey
 
+    meters = parking.read_meters(spark, root)
+    incidents = crime.read_incidents(spark, root)
+    feed = collisions.read_collisions(spark, root)
     return [
-        ("parking_meters", "OBJECTID", parking.quarantine_parking_meters(spark, root)),
-        ("incident_reports", "PdId", crime.quarantine_incident_reports(spark, root)),
-        ("collision_reports", "case_id", collisions.quarantine_collision_reports(spark, root)),
-        ("survey_responses", "user_id", survey.quarantine_survey_responses(spark, root)),
+        ("parking_meters", "OBJECTID", parking.meter_violations(meters),
+         {c.message for c in parking.meter_checks(meters)}),
+        ("incident_reports", "PdId", crime.incident_violations(incidents),
+         {c.message for c in crime.incident_checks(incidents)}),
+        ("collision_reports", "case_id", collisions.collision_violations(feed),
+         {c.message for c in collisions.collision_checks(feed)}),
+        ("survey_responses", "user_id", survey.survey_violations(survey.read_survey(spark, root)),
+         {c.message for c in survey.survey_checks()}),
     ]
 
 
@@ -32,19 +40,28 @@ def catalog_update(existing: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def error_message_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The catalog after adding every message the quarantine jobs produce."""
+    """The catalog after adding every message the quarantine jobs produce.
+
+    Each check carries a fixed message, so a quarantine whose messages are all in the catalog
+    cannot add one and is not run; the others are scanned only for their new messages."""
     existing = read_declared(spark, root, "error_messages")
+    known = {r["Error_Message"] for r in existing.select("Error_Message").distinct().collect()}
     messages = None
-    for _, _, rows in quarantines(spark, root):
-        m = rows.select("error_message").distinct()
+    for _, _, rows, possible in quarantines(spark, root):
+        missing = sorted(possible - known)
+        if not missing:
+            continue
+        m = rows.filter(F.col("error_message").isin(missing)).select("error_message").distinct()
         messages = m if messages is None else messages.unionByName(m)
+    if messages is None:
+        return existing
     return existing.unionByName(catalog_update(existing, messages))
 
 
 def run_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rejected records and distinct errors of each source's quarantine run."""
     out = None
-    for source, key, rows in quarantines(spark, root):
+    for source, key, rows, _ in quarantines(spark, root):
         part = error_summary(rows, key).select(F.lit(source).alias("source_table"), "error_records", "distinct_errors")
         out = part if out is None else out.unionByName(part)
     return out

@@ -283,3 +283,13 @@ SELECT row_number() OVER (ORDER BY OBJECTID) AS Record_ID, OBJECTID, count(*)::B
        (SELECT max(Processing_File_Id) + 1 FROM run_log) AS Processing_File_Id
 FROM ({METER_VIOLATIONS_SQL}) GROUP BY OBJECTID
 """
+
+COLUMN_ERROR_ROWS_SQL = f"""
+WITH v AS ({METER_VIOLATIONS_SQL}),
+r AS (SELECT row_number() OVER (ORDER BY OBJECTID) AS Record_ID, OBJECTID FROM (SELECT DISTINCT OBJECTID FROM v)),
+m AS (SELECT Error_Message, min(Error_Id) AS Error_Id FROM error_messages GROUP BY Error_Message)
+SELECT r.Record_ID, v.column_name AS Column_Name,
+       CASE v.rule WHEN 'type' THEN 1 WHEN 'required' THEN 2 WHEN 'length' THEN 3 END AS Error_Code,
+       m.Error_Id
+FROM v JOIN r ON r.OBJECTID = v.OBJECTID LEFT JOIN m ON m.Error_Message = v.error_message
+"""

@@ -211,3 +211,17 @@ FROM (SELECT DISTINCT * EXCLUDE (c_ok, country_raw),
              CASE WHEN c_ok THEN country_raw END AS country_id FROM fact)
 GROUP BY 1, 2
 """
+
+
+def _round_trip_sql() -> str:
+    from refinery.sources.schemas import SURVEY_RESPONSES
+
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in K.MISSING_VALUE_TOKENS)
+    cols = []
+    for part in SURVEY_RESPONSES.split(","):
+        name, kind = part.strip().split(" ")
+        cols.append(f"CASE WHEN {name} IN ({tokens}) THEN NULL ELSE {name} END AS {name}" if kind == "STRING" else name)
+    return "SELECT " + ", ".join(cols) + " FROM survey_responses"
+
+
+SURVEY_CSV_ROUND_TRIP_SQL = _round_trip_sql()

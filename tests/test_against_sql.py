@@ -31,6 +31,8 @@ CASES = [
     (parking.meter_status_by_district, parking.METER_STATUS_BY_DISTRICT_SQL, None),
     (parking.record_error_rows, parking.RECORD_ERROR_ROWS_SQL,
      ["Record_ID", "OBJECTID", "error_count", "Processing_File_Id"]),
+    (parking.column_error_rows, parking.COLUMN_ERROR_ROWS_SQL, None),
+    (survey.survey_csv_round_trip, survey.SURVEY_CSV_ROUND_TRIP_SQL, None),
     (survey.gender_reference, survey.GENDER_REFERENCE_SQL, None),
     (survey.age_group_reference, survey.AGE_GROUP_REFERENCE_SQL, None),
     (survey.unmatched_survey_labels, survey.UNMATCHED_SURVEY_LABELS_SQL, None),
