@@ -156,3 +156,21 @@ def orphans(child: DataFrame, parent: DataFrame, on: Sequence[tuple[str, str]])
         nn = F.col(c).isNotNull()
         present = nn if present is None else present & nn
     return child.filter(present).join(parent_keys, cond, "left_anti")
+
+
+def conform(df: DataFrame, ddl: str) -> tuple[DataFrame, list[Check]]:
+    """Cast each column to its declared type (matching names without case) and return the
+    cast table with one type check per changed column: a non-NULL value whose cast is NULL."""
+    from pyspark.sql.types import StructType
+
+    declared = {f.name.lower(): f for f in StructType.fromDDL(ddl).fields}
+    cols, checks = [], []
+    for name, kind in df.dtypes:
+        target = declared.get(name.lower())
+        if target is None or target.dataType.simpleString() == kind:
+            cols.append(F.col(f"`{name}`"))
+            continue
+        cast = F.col(f"`{name}`").try_cast(target.dataType)
+        cols.append(cast.alias(target.name))
+        checks.append(Check(name, "type", F.col(f"`{name}`").isNotNull() & cast.isNull(), K.MSG_TYPE))
+    return df.select(*cols), checks

@@ -102,8 +102,8 @@ class AuditStore:
             [(file_id, category_id, file_name)], schemas.FILE_REGISTRY))
         return file_id
 
-    def record_run(self, run: dict) -> int:
-        run_id = self.next_id("run_log")
+    def record_run(self, run: dict, run_id: int | None = None) -> int:
+        run_id = run_id if run_id is not None else self.next_id("run_log")
         row = dict(run, Processing_File_Id=run_id)
         ddl, _ = STORE_TABLES["run_log"]
         cols = [c.strip().split(" ")[0] for c in ddl.split(",")]

@@ -50,18 +50,46 @@ def distinct_rows(df: DataFrame, table_name: str) -> DataFrame:
                  .select(F.lit(table_name).alias("table_name"), "row_count", "distinct_rows")
 
 
+def sketched_distinct(hashes: DataFrame, group: list[str], h: str = "h", buckets: int = 64,
+                      rsd: float = 0.03) -> DataFrame:
+    """Estimated distinct non-NULL ``h`` per ``group``.
+
+    The hash space is split into ``buckets`` disjoint parts with one small HyperLogLog++ sketch
+    each; distinct counts of disjoint parts add up exactly, and the independent errors of the
+    parts average out, so the sum has about ``rsd / sqrt(buckets)`` relative error while every
+    sketch stays small and cheap to update and merge.
+    """
+    part = F.pmod(F.col(h), F.lit(buckets)).alias("__bucket")
+    per_part = hashes.filter(F.col(h).isNotNull()).groupBy(*group, part).agg(
+        F.approx_count_distinct(h, rsd).alias("__d"))
+    return per_part.groupBy(*group).agg(F.sum("__d").cast("double").alias("approx_distinct"))
+
+
+def _value_hashes(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per (row, column): the column name and a 64-bit hash of the non-NULL value
+    (NULL for NULL). Hashing keeps every type's own notion of equality and makes all values
+    one fixed-width type."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.when(_q(c).isNotNull(), F.xxhash64(_q(c))).alias("h")) for c in columns])
+    return df.select(F.inline(pairs))
+
+
 def approx_distinct(df: DataFrame, table_name: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct non-NULL values per column (HyperLogLog++, one pass), then an exact
-    count for the columns estimated below ``exact_below``: their values are few, so grouping
-    them is cheap, and small counts come out exact."""
-    est = df.agg(*[F.approx_count_distinct(_q(c), rsd).alias(f"d{i}") for i, c in enumerate(df.columns)]).first()
-    estimates = {c: float(est[i]) for i, c in enumerate(df.columns)}
+    """Estimated distinct non-NULL values per column, then an exact count for the columns
+    estimated below ``exact_below``, so small counts come out exact.
+
+    Rows are unpivoted into (column, value hash) pairs and grouped by column: one pass, one
+    HyperLogLog++ sketch per column per task, and a shuffle of one sketch per column. The exact
+    pass groups only the few-valued columns, which the map side folds to their distinct values.
+    """
+    pairs = _value_hashes(df, df.columns)
+    est = sketched_distinct(pairs, ["column_name"], buckets=16, rsd=max(rsd, 0.02)).collect()
+    estimates = {c: 0.0 for c in df.columns}
+    estimates.update({r["column_name"]: float(r["approx_distinct"]) for r in est})
     small = [c for c, v in estimates.items() if v < exact_below]
     if small:
-        pairs = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), _q(c).cast("string").alias("v")) for c in small])).alias("p")) \
-            .select("p.*").filter(F.col("v").isNotNull())
-        exact = pairs.distinct().groupBy("column_name").count().collect()
+        exact = (_value_hashes(df, small).filter(F.col("h").isNotNull()).distinct()
+                 .groupBy("column_name").count().collect())
         counts = {r["column_name"]: float(r["count"]) for r in exact}
         for c in small:
             estimates[c] = counts.get(c, 0.0)
@@ -82,12 +110,16 @@ def approx_quantiles(df: DataFrame, columns: list[str], accuracy: int = 10_000)
     return wide.select(F.inline(entries))
 
 
-def duplicate_rate(df: DataFrame, table_name: str, rsd: float = 0.005) -> DataFrame:
-    """Exact rows and estimated distinct whole rows, from a sketch of a 64-bit hash of each
-    row (NULLs hash alike), in one pass and without a shuffle of the rows."""
-    row_hash = F.xxhash64(*[_q(c) for c in df.columns])
-    agg = df.agg(F.count(F.lit(1)).cast("long").alias("row_count"),
-                 F.approx_count_distinct(row_hash, rsd).cast("double").alias("approx_distinct_rows"))
+def duplicate_rate(df: DataFrame, table_name: str) -> DataFrame:
+    """Exact rows and estimated distinct whole rows, from sketches of a 64-bit hash of each
+    row (NULLs hash alike) over 64 disjoint hash buckets (see ``sketched_distinct``): one pass,
+    and only small sketches and counts are shuffled."""
+    buckets, rsd = 64, 0.03
+    h = F.xxhash64(*[_q(c) for c in df.columns])
+    per_part = (df.select(h.alias("h")).groupBy(F.pmod("h", F.lit(buckets)).alias("__bucket"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("h", rsd).alias("d")))
+    agg = per_part.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"),
+                       F.coalesce(F.sum("d"), F.lit(0)).cast("double").alias("approx_distinct_rows"))
     return agg.select(F.lit(table_name).alias("table_name"), "row_count", "approx_distinct_rows",
                       F.when(F.col("row_count") > 0, 1 - F.col("approx_distinct_rows") / F.col("row_count"))
                        .otherwise(F.lit(0.0)).alias("duplicate_fraction"))

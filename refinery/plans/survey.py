@@ -225,3 +225,14 @@ def _round_trip_sql() -> str:
 
 
 SURVEY_CSV_ROUND_TRIP_SQL = _round_trip_sql()
+
+
+def normalize_survey(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Clean and normalize the survey, write the four reference tables and then the fact
+    table; returns the fact table as written."""
+    from refinery.sources.tables import write_tables
+
+    out = out_root or workspace(spark, "survey-star")
+    tables = normalize(clean_survey(read_survey(spark, root)))
+    write_tables(tables, out, order=["gender_ref", "age_group_ref", "country_ref", "platform_ref", "fact"])
+    return spark.read.parquet(f"{out}/fact")

@@ -31,3 +31,17 @@ def read_declared(spark: SparkSession, root: str, name: str) -> DataFrame:
     from refinery.sources.schemas import DECLARED
 
     return spark.read.schema(DECLARED[name]).parquet(table_path(root, name))
+
+
+def write_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parquet", order: list[str] | None = None) -> None:
+    """Write several tables below ``root`` (``<root>/<name>``), in ``order`` when given (parents
+    before the tables that refer to them)."""
+    for name in order or list(tables):
+        df = tables[name]
+        writer = df.write.mode("overwrite")
+        if fmt == "csv":
+            from refinery.sources.csv import write_csv
+
+            write_csv(df, f"{root.rstrip('/')}/{name}")
+        else:
+            writer.format(fmt).save(f"{root.rstrip('/')}/{name}")

@@ -189,3 +189,43 @@ def test_input_file_sizes(spark, sf001):
     sizes = {r.table_name: r.file_bytes for r in profiling.input_file_sizes(spark, sf001).collect()}
     for t, b in sizes.items():
         assert b == os.path.getsize(os.path.join(sf001, f"{t}.parquet"))
+
+
+@pytest.mark.parametrize("source", ["parking_meters", "incident_reports", "collision_reports", "survey_responses"])
+def test_quarantine_run_stores_errors_under_its_run(spark, sf001, source):
+    from refinery.plans import collisions, parking
+    from refinery.plans import quarantine as q
+    from refinery.operators.quality import with_errors
+
+    ws = _scratch()
+    store = AuditStore.create(spark, f"{ws}/audit", seed_root=sf001)
+    if source == "parking_meters":
+        raw = parking.read_meters(spark, sf001)
+        checked = with_errors(raw, parking.meter_checks(raw)).dropDuplicates(["OBJECTID"])
+        args = ("SanFrancisco", "OBJECTID", checked, parking.meter_violations(raw))
+    elif source == "incident_reports":
+        feed = crime.read_incidents(spark, sf001)
+        args = ("PoliceIncidents", "PdId", crime.checked_current(feed), crime.incident_violations(feed))
+    elif source == "collision_reports":
+        feed = collisions.read_collisions(spark, sf001)
+        args = ("TrafficCollisions", "case_id", collisions.checked_current(feed), collisions.collision_violations(feed))
+    else:
+        rows = survey.read_survey(spark, sf001)
+        args = ("SocialMedia", "user_id", with_errors(rows, survey.survey_checks()), survey.survey_violations(rows))
+    run_before = store.next_id("run_log")
+    violations = q.quarantine_run(spark, store, sf001, source, args[0], args[1], args[2], args[3], ws)
+    key = args[1]
+    records = store.read("record_errors")
+    assert records.count() == violations.select(key).distinct().count()
+    assert records.filter(F.col("Processing_File_Id") != run_before).count() == 0
+    column_errors = store.read("column_errors")
+    assert column_errors.count() == violations.count()
+    assert column_errors.filter(F.col("Error_Id").isNull() | F.col("Error_Code").isNull()).count() == 0
+    run = store.read("run_log").filter(F.col("Processing_File_Id") == run_before).first()
+    assert run.Count_Of_Error_Records == violations.select(key).distinct().count()
+    assert run.Count_of_Distinct_Errors == violations.select("error_message").distinct().count()
+    valid = spark.read.parquet(f"{ws}/valid/{source}")
+    assert valid.count() == args[2].filter(F.size("__errors") == 0).count()
+    if source != "survey_responses":
+        # one checked row per key here; survey users may hold a valid and a rejected response
+        assert valid.join(violations.select(key).distinct(), key, "left_semi").count() == 0
