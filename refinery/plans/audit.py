@@ -33,19 +33,38 @@ STORE_TABLES = {
 }
 
 
+SEEDED_TABLES = ("file_categories", "file_registry", "run_log", "error_messages")
+
+
 class AuditStore:
-    """Append-only audit tables below ``root``."""
+    """Append-only audit tables below ``root``.
+
+    A store may start from the audit tables of ``seed_root``: reads return the seed rows plus
+    the rows appended here, and the seed files are never copied or changed.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, seed_root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.seed_root = seed_root
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
+        from pyspark.errors import AnalysisException
+
         ddl, _ = STORE_TABLES[name]
-        return self.spark.read.schema(ddl).parquet(self.path(name))
+        try:
+            appended = self.spark.read.schema(ddl).parquet(self.path(name))
+        except AnalysisException:
+            appended = self.spark.createDataFrame([], ddl)
+        if self.seed_root and name in SEEDED_TABLES:
+            seed = read_declared(self.spark, self.seed_root, name)
+            if name == "run_log":
+                seed = seed.withColumn("status", F.lit(None).cast("string"))
+            return seed.unionByName(appended)
+        return appended
 
     def append(self, name: str, df: DataFrame) -> None:
         ddl, _ = STORE_TABLES[name]
@@ -58,17 +77,8 @@ class AuditStore:
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, seed_root: str | None = None) -> AuditStore:
-        """An empty store, or one holding copies of the audit tables found in ``seed_root``."""
-        store = cls(spark, root)
-        for name, (ddl, _) in STORE_TABLES.items():
-            empty = spark.createDataFrame([], ddl)
-            if seed_root and name in ("file_categories", "file_registry", "run_log", "error_messages"):
-                seed = read_declared(spark, seed_root, name)
-                if name == "run_log":
-                    seed = seed.withColumn("status", F.lit(None).cast("string"))
-                empty = seed
-            empty.write.mode("overwrite").parquet(store.path(name))
-        return store
+        """A store at ``root``, empty or starting from the audit tables of ``seed_root``."""
+        return cls(spark, root, seed_root)
 
     # -- categories and files --------------------------------------------------------------
 

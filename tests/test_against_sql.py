@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from refinery.plans import audit, collisions, crime, errors, parking, profiling, survey
+from refinery.plans import audit, collisions, crime, errors, parking, profiling, quarantine, survey
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -60,6 +60,10 @@ CASES = [
     (collisions.collision_case_duplicates, collisions.COLLISION_CASE_DUPLICATES_SQL, None),
     (collisions.collision_severity_by_conditions, collisions.COLLISION_SEVERITY_BY_CONDITIONS_SQL, None),
     (collisions.cascade_delete_collisions, collisions.CASCADE_DELETE_COLLISIONS_SQL, None),
+    (quarantine.quarantine_parking_meters, parking.QUARANTINE_PARKING_METERS_SQL, None),
+    (quarantine.quarantine_incident_reports, crime.QUARANTINE_INCIDENT_REPORTS_SQL, None),
+    (quarantine.quarantine_collision_reports, collisions.QUARANTINE_COLLISION_REPORTS_SQL, None),
+    (quarantine.quarantine_survey_responses, survey.QUARANTINE_SURVEY_RESPONSES_SQL, None),
     (errors.error_message_catalog, errors.ERROR_MESSAGE_CATALOG_SQL, None),
     (errors.run_error_summary, errors.RUN_ERROR_SUMMARY_SQL, None),
     (profiling.column_blank_profile, profiling.COLUMN_BLANK_PROFILE_SQL, None),
@@ -70,7 +74,7 @@ SCALES = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("query,sql,columns", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("query,sql,columns", CASES, ids=[f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES])
 def test_query_matches_sql(spark, scale, query, sql, columns):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     df = query(spark, root)
