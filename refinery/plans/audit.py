@@ -255,8 +255,10 @@ def register_landed(store: AuditStore, landed: DataFrame) -> tuple[DataFrame, Da
 def register_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Register the landed files of ``root`` in a copy of its audit store; one row per
     registered arrival."""
-    store = AuditStore.create(spark, f"{workspace(spark, 'register')}/audit", seed_root=root)
-    registered, _ = register_landed(store, read_declared(spark, root, "landed_files"))
+    ws = workspace(spark, "register")
+    store = AuditStore.create(spark, f"{ws}/audit", seed_root=root)
+    registered, unnamed = register_landed(store, read_declared(spark, root, "landed_files"))
+    unnamed.write.mode("overwrite").parquet(f"{ws}/arrivals_without_category")
     return registered
 
 
@@ -431,3 +433,18 @@ SELECT l.Arrival_Id,
        i.File_Category_Id, l.File_Path AS File_Name
 FROM landed_files l JOIN ids i ON i.File_Category_Name = l.File_Category_Name
 """
+
+
+def record_job_run(store: AuditStore, source_root: str, source: str, category: str, start: dt.datetime,
+                   rows_in: int, rows_out: int, error_records: int = 0, distinct_errors: int = 0,
+                   status: str = "succeeded") -> int:
+    """Record a finished job over ``source``: category, file, then the run row (last)."""
+    category_id = store.category_id(category)
+    source_path = table_path(source_root, source)
+    file_id = store.register_file(source_path, category_id)
+    return store.record_run({
+        "File_Id": file_id, "Time_Of_Arrival": start, "Process_StartTime": start,
+        "Process_End_Time": dt.datetime.now(), "Input_File_Size": str(total_bytes(store.spark, source_path)),
+        "Initial_Count_Of_Records": rows_in, "Count_Of_Processed_Records": rows_out,
+        "Count_Of_Error_Records": error_records, "Count_of_Distinct_Errors": distinct_errors, "status": status,
+    })

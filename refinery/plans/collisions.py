@@ -158,9 +158,20 @@ def _loaded(spark: SparkSession, root: str) -> DataFrame:
 
 def load_collision_schema(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write the eight collision tables (parent first); returns the parent as written."""
+    import datetime as dt
+
+    from refinery.plans.audit import AuditStore, record_job_run
+
+    start = dt.datetime.now()
     out = out_root or workspace(spark, "collision-schema")
-    write_schema(schema_tables(_loaded(spark, root)), out)
-    return spark.read.parquet(f"{out}/Collision")
+    feed = read_collisions(spark, root)
+    write_schema(schema_tables(loaded_collisions(feed)), out)
+    parent = spark.read.parquet(f"{out}/Collision")
+    store = AuditStore.create(spark, f"{out}/audit", seed_root=root)
+    rejected = collision_violations(feed)
+    record_job_run(store, root, "collision_reports", "TrafficCollisions", start, feed.count(), parent.count(),
+                   rejected.select(KEY).distinct().count(), rejected.select("error_message").distinct().count())
+    return parent
 
 
 def collision_child(name: str):

@@ -109,13 +109,35 @@ def incident_location_table(spark: SparkSession, root: str) -> DataFrame:
 
 def load_crime_schema(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write the location table and then the incident table; returns the incident table."""
+    import datetime as dt
+
+    from refinery.plans.audit import AuditStore, record_job_run
+
+    start = dt.datetime.now()
     out = out_root or workspace(spark, "crime-schema")
-    loaded = materialize(loaded_incidents(read_incidents(spark, root)))
+    feed = read_incidents(spark, root)
+    loaded = materialize(loaded_incidents(feed))
     locations = location_table(loaded)
     write_table(locations, f"{out}/Location")
     locations = spark.read.parquet(f"{out}/Location")
     write_table(incident_table(loaded, locations), f"{out}/Incident")
-    return spark.read.parquet(f"{out}/Incident")
+    write_table(left_out_incidents(feed, loaded), f"{out}/Left_Out")
+    incidents = spark.read.parquet(f"{out}/Incident")
+    left_out = spark.read.parquet(f"{out}/Left_Out")
+    store = AuditStore.create(spark, f"{out}/audit", seed_root=root)
+    record_job_run(store, root, "incident_reports", "PoliceIncidents", start, feed.count(), incidents.count(),
+                   left_out.filter(F.col("reason") == "failed checks").count())
+    return incidents
+
+
+def left_out_incidents(feed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Current records the crime schema does not load, with the reason: failed checks, or a
+    smaller PdId holding the same IncidentNum."""
+    current = checked_current(feed)
+    return (current.join(loaded.select(KEY), KEY, "left_anti")
+                   .select(KEY, "IncidentNum",
+                           F.when(F.size("__errors") > 0, F.lit("failed checks"))
+                            .otherwise(F.lit("incident number held by a smaller PdId")).alias("reason")))
 
 
 def incident_pdid_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -179,14 +179,26 @@ def load_parking_schema(spark: SparkSession, root: str, out_root: str | None = N
 
     The valid meters are materialized once, so the five writes share one validation pass.
     """
+    import datetime as dt
+
+    from refinery.plans.audit import AuditStore, record_job_run
+
+    start = dt.datetime.now()
     out = out_root or workspace(spark, "parking-schema")
-    valid = materialize(valid_meters(read_meters(spark, root)))
+    raw = read_meters(spark, root)
+    valid = materialize(valid_meters(raw))
+    write_table(meter_violations(raw), f"{out}/quarantine")
     write_table(district_table(valid), f"{out}/Parking_Management_District")
     write_table(space_table(valid), f"{out}/Parking_Space")
     write_table(street_table(valid), f"{out}/Street")
     write_table(off_street_table(valid), f"{out}/Off_Street_Parking")
     write_table(meter_table(valid), f"{out}/Parking_Meter")
-    return spark.read.parquet(f"{out}/Parking_Meter")
+    loaded = spark.read.parquet(f"{out}/Parking_Meter")
+    rejected = spark.read.parquet(f"{out}/quarantine")
+    store = AuditStore.create(spark, f"{out}/audit", seed_root=root)
+    record_job_run(store, root, "parking_meters", "SanFrancisco", start, raw.count(), loaded.count(),
+                   rejected.select(KEY).distinct().count(), rejected.select("error_message").distinct().count())
+    return loaded
 
 
 def record_error_rows(spark: SparkSession, root: str) -> DataFrame:
