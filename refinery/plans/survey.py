@@ -236,3 +236,23 @@ def normalize_survey(spark: SparkSession, root: str, out_root: str | None = None
     tables = normalize(clean_survey(read_survey(spark, root)))
     write_tables(tables, out, order=["gender_ref", "age_group_ref", "country_ref", "platform_ref", "fact"])
     return spark.read.parquet(f"{out}/fact")
+
+
+def clean_survey_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Audited cleaning run of the survey (category SocialMedia): adds ``Age Group`` and
+    ``GenderCode``, writes the clean zone and records the run; returns the cleaned rows."""
+    from refinery.plans.audit import AuditStore, RunSpec, clean_path, run_audited
+    from refinery.sources.schemas import SURVEY_RESPONSES
+
+    ws = workspace(spark, "clean-survey")
+    store = AuditStore.create(spark, f"{ws}/audit", seed_root=root)
+    spec = RunSpec("survey_responses", "SocialMedia", transforms=[clean_survey], declared_schema=SURVEY_RESPONSES)
+    run_audited(spark, store, root, spec, f"{ws}/clean")
+    return spark.read.parquet(clean_path(f"{ws}/clean", "survey_responses"))
+
+
+CLEAN_SURVEY_RESPONSES_SQL = f"""
+SELECT *, {_AGE_GROUP} AS "Age Group",
+       CASE gender WHEN 'Male' THEN 'M' WHEN 'Female' THEN 'F' WHEN 'Other' THEN 'O' END AS GenderCode
+FROM survey_responses
+"""

@@ -33,6 +33,7 @@ CASES = [
      ["Record_ID", "OBJECTID", "error_count", "Processing_File_Id"]),
     (parking.column_error_rows, parking.COLUMN_ERROR_ROWS_SQL, None),
     (survey.survey_csv_round_trip, survey.SURVEY_CSV_ROUND_TRIP_SQL, None),
+    (survey.clean_survey_responses, survey.CLEAN_SURVEY_RESPONSES_SQL, None),
     (survey.gender_reference, survey.GENDER_REFERENCE_SQL, None),
     (survey.age_group_reference, survey.AGE_GROUP_REFERENCE_SQL, None),
     (survey.unmatched_survey_labels, survey.UNMATCHED_SURVEY_LABELS_SQL, None),
