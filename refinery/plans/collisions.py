@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.functions import constants as K
 from refinery.functions.columns import calendar_parts, iso_datetime, point_wkt
 from refinery.operators.keys import assign_keys
 from refinery.operators.quality import Check, error_array, exploded_errors, length_checks, one_of, parses
@@ -165,10 +164,12 @@ def load_collision_schema(spark: SparkSession, root: str, out_root: str | None =
     start = dt.datetime.now()
     out = out_root or workspace(spark, "collision-schema")
     feed = read_collisions(spark, root)
-    write_schema(schema_tables(loaded_collisions(feed)), out)
+    checked = materialize(checked_current(feed))
+    valid = checked.filter(F.size("__errors") == 0).drop("__errors")
+    write_schema(schema_tables(assign_keys(valid, [KEY], "collision_id")), out)
     parent = spark.read.parquet(f"{out}/Collision")
     store = AuditStore.create(spark, f"{out}/audit", seed_root=root)
-    rejected = collision_violations(feed)
+    rejected = exploded_errors(checked, [KEY])
     record_job_run(store, root, "collision_reports", "TrafficCollisions", start, feed.count(), parent.count(),
                    rejected.select(KEY).distinct().count(), rejected.select("error_message").distinct().count())
     return parent

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.columns import is_blank
 from refinery.sources.files import table_sizes
-from refinery.sources.tables import AUDIT_TABLES, RAW_TABLES, read_table, table_path
+from refinery.sources.tables import RAW_TABLES, read_table, table_path
 
 PROFILED_TABLES = RAW_TABLES + ("landed_files", "file_registry", "run_log", "file_categories", "error_messages")
 

@@ -15,7 +15,7 @@ from refinery.operators.keys import assign_keys
 from refinery.operators.quality import error_summary
 from refinery.plans.audit import AuditStore
 from refinery.plans.errors import catalog_update
-from refinery.session import workspace
+from refinery.session import materialize, workspace
 from refinery.sources.tables import table_path, write_table
 
 
@@ -30,6 +30,8 @@ def quarantine_run(spark: SparkSession, store: AuditStore, source_root: str, sou
     """
     start = dt.datetime.now()
     run_id = store.next_id("run_log")
+    # valid rows, rejected records and the input count all read the checked rows: check once
+    checked = materialize(checked)
     data_cols = [c for c in checked.columns if c != "__errors"]
     write_table(checked.filter(F.size("__errors") == 0).select(*data_cols), f"{out_root}/valid/{source}")
     write_table(violations, f"{out_root}/quarantine/{source}")

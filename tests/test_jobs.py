@@ -16,7 +16,7 @@ from refinery.sources import jdbc
 from refinery.sources.schemas import INCIDENT_REPORTS
 from refinery.sources.tables import read_declared
 from refinery.streaming.upsert import run_upsert
-from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
+from tests.compare import duck
 
 
 def _scratch() -> str:

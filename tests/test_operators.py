@@ -6,7 +6,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from refinery.operators.dimensions import attach_key, first_seen_dimension, static_dimension, upsert_dimension
 from refinery.operators.keys import assign_keys
