@@ -19,6 +19,8 @@ from pyspark.sql.utils import AnalysisException
 from refinery.operators.versions import latest_versions
 
 LOG_SCHEMA = "version BIGINT, bucket INT, tag STRING"
+# Folder (partition) names; chosen so they do not collide with the table's own columns.
+VERSION_DIR, BUCKET_DIR = "merge_version", "merge_bucket"
 
 
 class VersionedTable:
@@ -48,7 +50,7 @@ class VersionedTable:
         if below is not None:
             log = log.filter(F.col("version") < below)
         latest = log.groupBy("bucket").agg(F.max("version").alias("version")).collect()
-        return [f"{self.path}/v={r['version']}/bucket={r['bucket']}" for r in latest
+        return [f"{self.path}/{VERSION_DIR}={r['version']}/{BUCKET_DIR}={r['bucket']}" for r in latest
                 if only is None or r["bucket"] in only]
 
     def last_version(self) -> int:
@@ -62,7 +64,7 @@ class VersionedTable:
             if schema is None:
                 raise ValueError(f"versioned table {self.path} is empty")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.option("basePath", self.path).parquet(*paths).drop("v", "bucket")
+        return self.spark.read.option("basePath", self.path).parquet(*paths).drop(VERSION_DIR, BUCKET_DIR)
 
     def version_of(self, tag: str) -> int | None:
         row = self._log().filter(F.col("tag") == tag).agg(F.max("version").alias("v")).first()
@@ -79,19 +81,21 @@ class VersionedTable:
             version = self.version_of(tag)
         version = version if version is not None else self.last_version() + 1
         columns = batch.columns
-        keyed = batch.withColumn("bucket", self.bucket_of())
-        touched = {r["bucket"] for r in keyed.select("bucket").distinct().collect()}
+        if VERSION_DIR in columns or BUCKET_DIR in columns:
+            raise ValueError(f"columns {VERSION_DIR} and {BUCKET_DIR} are reserved for the table layout")
+        keyed = batch.withColumn(BUCKET_DIR, self.bucket_of())
+        touched = {r[BUCKET_DIR] for r in keyed.select(BUCKET_DIR).distinct().collect()}
         if not touched:
             return version
-        merged_input = keyed
+        merged_input = keyed.drop(BUCKET_DIR)
         old_paths = self._current_paths(below=version, only=touched)
         if old_paths:
-            old = self.spark.read.option("basePath", self.path).parquet(*old_paths).drop("v")
-            merged_input = keyed.unionByName(old.select(*columns, "bucket"))
-        merged = latest_versions(merged_input.drop("bucket"), self.key, self.order)
-        (merged.withColumn("bucket", self.bucket_of()).select(*columns, "bucket")
-               .write.mode("overwrite").partitionBy("bucket")
-               .parquet(f"{self.path}/v={version}"))
+            old = self.spark.read.option("basePath", self.path).parquet(*old_paths)
+            merged_input = merged_input.unionByName(old.select(*columns))
+        merged = latest_versions(merged_input, self.key, self.order)
+        (merged.withColumn(BUCKET_DIR, self.bucket_of()).select(*columns, BUCKET_DIR)
+               .write.mode("overwrite").partitionBy(BUCKET_DIR)
+               .parquet(f"{self.path}/{VERSION_DIR}={version}"))
         self.spark.createDataFrame([(version, b, tag) for b in sorted(touched)], LOG_SCHEMA) \
             .write.mode("append").parquet(self.log_path)
         return version
