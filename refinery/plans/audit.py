@@ -448,3 +448,13 @@ def record_job_run(store: AuditStore, source_root: str, source: str, category: s
         "Initial_Count_Of_Records": rows_in, "Count_Of_Processed_Records": rows_out,
         "Count_Of_Error_Records": error_records, "Count_of_Distinct_Errors": distinct_errors, "status": status,
     })
+
+REPEATED_RUN_REGISTRATION_SQL = """
+SELECT n.run_number::INTEGER AS run_number,
+       (SELECT min(File_Category_Id) FROM file_categories WHERE File_Category_Name = 'SanFrancisco') AS File_Category_Id,
+       (SELECT max(File_Id) FROM file_registry) + n.run_number AS File_Id,
+       (SELECT max(Processing_File_Id) FROM run_log) + n.run_number AS Processing_File_Id,
+       (SELECT count(*) FROM parking_meters)::BIGINT AS Initial_Count_Of_Records,
+       (SELECT count(*) FROM parking_meters)::BIGINT AS Count_Of_Processed_Records
+FROM (VALUES (1), (2)) AS n(run_number)
+"""

@@ -20,6 +20,7 @@ CASES = [
     (audit.run_health_by_category, audit.RUN_HEALTH_BY_CATEGORY_SQL, None),
     (audit.upsert_file_categories, audit.UPSERT_FILE_CATEGORIES_SQL, None),
     (audit.register_landed_files, audit.REGISTER_LANDED_FILES_SQL, None),
+    (audit.repeated_run_registration, audit.REPEATED_RUN_REGISTRATION_SQL, None),
     (parking.clean_parking_meters, parking.CLEAN_PARKING_METERS_SQL, None),
     (parking.quarantine_parking_meters, parking.QUARANTINE_PARKING_METERS_SQL, None),
     (parking.parking_objectid_duplicates, parking.PARKING_OBJECTID_DUPLICATES_SQL, None),
