@@ -229,3 +229,32 @@ def test_quarantine_run_stores_errors_under_its_run(spark, sf001, source):
     if source != "survey_responses":
         # one checked row per key here; survey users may hold a valid and a rejected response
         assert valid.join(violations.select(key).distinct(), key, "left_semi").count() == 0
+
+
+def test_stream_registration_resumes_after_restart(spark, sf001):
+    from refinery.streaming.registration import StreamRegistry, start_registration
+    from refinery.streaming.upsert import stream_files
+    from refinery.sources.schemas import LANDED_FILES
+
+    landed = read_declared(spark, sf001, "landed_files")
+    src, ws = f"{_scratch()}/landed", _scratch()
+    landed.filter("Arrival_Id % 2 = 0").write.mode("append").parquet(src)
+    registry = StreamRegistry(spark, f"{ws}/registry", sf001)
+    start_registration(stream_files(spark, src, LANDED_FILES), registry, f"{ws}/ckpt").awaitTermination()
+    landed.filter("Arrival_Id % 2 = 1").write.mode("append").parquet(src)
+    # a restart from the same checkpoint picks up only the new file
+    start_registration(stream_files(spark, src, LANDED_FILES), registry, f"{ws}/ckpt").awaitTermination()
+    files = registry.files()
+    named = landed.filter(F.col("File_Category_Name").isNotNull())
+    assert files.count() == named.count()
+    assert files.select("Arrival_Id").distinct().count() == named.count()
+    start = read_declared(spark, sf001, "file_registry").agg(F.max("File_Id")).first()[0] + 1
+    assert sorted(r.File_Id for r in files.collect()) == list(range(start, start + named.count()))
+    categories = registry.categories()
+    assert categories.count() == categories.select("File_Category_Name").distinct().count() + (
+        read_declared(spark, sf001, "file_categories").count()
+        - read_declared(spark, sf001, "file_categories").select("File_Category_Name").distinct().count())
+    by_name = {r.File_Category_Name: r.id for r in categories.groupBy("File_Category_Name")
+               .agg(F.min("File_Category_Id").alias("id")).collect()}
+    for r in files.join(named.select("Arrival_Id", "File_Category_Name"), "Arrival_Id").collect():
+        assert r.File_Category_Id == by_name[r.File_Category_Name]
