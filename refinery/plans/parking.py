@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from refinery.functions import constants as K
 from refinery.functions.columns import drop_columns, recode
 from refinery.operators.keys import assign_keys, max_key
-from refinery.operators.quality import Check, int32_text, length_checks, required, violations, with_errors
+from refinery.operators.quality import (Check, column_error_table, int32_text, length_checks, required, violations,
+                                        with_errors)
 from refinery.session import materialize, workspace
 from refinery.sources import schemas
 from refinery.sources.tables import read_declared, read_table, write_table
@@ -122,13 +123,7 @@ def record_errors(raw: DataFrame, run_id: int) -> DataFrame:
 def column_errors(violation_rows: DataFrame, records: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per violation with its record's ID, the rule's code and the message's ID (the
     smallest ID of that text in the catalog)."""
-    codes = F.create_map(*[x for k, v in K.ERROR_CODES.items() for x in (F.lit(k), F.lit(v))])
-    message_ids = catalog.groupBy(F.col("Error_Message").alias("error_message")).agg(F.min("Error_Id").alias("Error_Id"))
-    return (violation_rows.join(records.select(KEY, "Record_ID"), KEY)
-                          .join(message_ids, "error_message", "left")
-                          .select("Record_ID", F.col("column_name").alias("Column_Name"),
-                                  F.try_element_at(codes, F.col("rule")).cast("int").alias("Error_Code"),
-                                  F.col("Error_Id").cast("long")))
+    return column_error_table(violation_rows, records, catalog, KEY)
 
 
 # -- queries over a folder of tables ---------------------------------------------------------

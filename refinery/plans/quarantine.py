@@ -9,10 +9,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.functions import constants as K
-from refinery.operators.dimensions import smallest_id_per_name
 from refinery.operators.keys import assign_keys
-from refinery.operators.quality import error_summary
+from refinery.operators.quality import column_error_table, error_summary
 from refinery.plans.audit import AuditStore
 from refinery.plans.errors import catalog_update
 from refinery.session import materialize, workspace
@@ -38,19 +36,13 @@ def quarantine_run(spark: SparkSession, store: AuditStore, source_root: str, sou
     stored = spark.read.parquet(f"{out_root}/quarantine/{source}")
 
     store.append("error_messages", catalog_update(store.read("error_messages"), stored))
-    message_ids = smallest_id_per_name(store.read("error_messages"), "Error_Message", "Error_Id")
 
     text = F.encode(F.to_json(F.struct(*[F.col(f"`{c}`") for c in data_cols])), "UTF-8")
     rejected = (checked.filter(F.size("__errors") > 0).groupBy(key).agg(F.min(text).alias("Record_Text")))
     records = assign_keys(rejected, [key], "Record_ID", start=store.next_id("record_errors"))
     store.append("record_errors", records.select("Record_ID", F.lit(run_id).cast("long").alias("Processing_File_Id"),
                                                  "Record_Text"))
-    codes = F.create_map(*[x for k, v in K.ERROR_CODES.items() for x in (F.lit(k), F.lit(v))])
-    column_errors = (stored.join(records.select(key, "Record_ID"), key)
-                           .join(message_ids.withColumnRenamed("Error_Message", "error_message"), "error_message", "left")
-                           .select("Record_ID", F.col("column_name").alias("Column_Name"),
-                                   F.try_element_at(codes, F.col("rule")).cast("int").alias("Error_Code"), "Error_Id"))
-    store.append("column_errors", column_errors)
+    store.append("column_errors", column_error_table(stored, records, store.read("error_messages"), key))
 
     counts = error_summary(stored, key).first()
     rows_in = checked.count()
