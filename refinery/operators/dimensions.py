@@ -28,17 +28,19 @@ def static_dimension(spark: SparkSession, id_col: str, columns: dict[str, list],
 
 
 def first_seen_dimension(df: DataFrame, value_col: str | Column, order_col: str, id_col: str,
-                         name_col: str) -> DataFrame:
+                         name_col: str, at_most: int | None = None) -> DataFrame:
     """Every distinct value once, NULL included as a member, numbered ``1..n`` by the smallest
     ``order_col`` among its rows; equal first positions put NULL first, then values in ascending
     binary order.
 
     The distinct values are found with a grouped ``min`` (partial on the map side), so the work
-    is one shuffle of at most one row per value and task.
+    is one shuffle of at most one row per value and task. ``at_most`` passes a guaranteed
+    bound on the number of members to ``assign_keys``.
     """
     value = F.col(value_col) if isinstance(value_col, str) else value_col
     members = df.groupBy(value.alias(name_col)).agg(F.min(order_col).alias("__first"))
-    keyed = assign_keys(members, [F.col("__first").asc_nulls_last(), F.col(name_col).asc_nulls_first()], id_col)
+    keyed = assign_keys(members, [F.col("__first").asc_nulls_last(), F.col(name_col).asc_nulls_first()], id_col,
+                        at_most=at_most)
     return keyed.select(id_col, name_col)
 
 

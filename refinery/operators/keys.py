@@ -16,7 +16,7 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bi
 
 
 def assign_keys(df: DataFrame, order: Sequence[str | Column], id_col: str, start: int = 1,
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, at_most: int | None = None) -> DataFrame:
     """Number the rows ``start, start+1, ...`` without gaps in the given total order.
 
     A global ``row_number`` window would pull every row into one task. Instead the rows are
@@ -28,7 +28,15 @@ def assign_keys(df: DataFrame, order: Sequence[str | Column], id_col: str, start
 
     ``order`` must be total (no two rows equal in it) for the numbering to be deterministic.
     The key column is appended last.
+
+    ``at_most`` is a bound on the row count that the caller guarantees by construction (such
+    as a fixed set of labels). Such a table is numbered by one ``row_number`` window: a single
+    task over at most that many rows, with no checkpoint.
     """
+    if at_most is not None:
+        order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+        numbered = F.row_number().over(Window.orderBy(*order_cols)) + F.lit(start - 1)
+        return df.withColumn(id_col, numbered.cast("long"))
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]

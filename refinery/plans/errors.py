@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from refinery.operators.keys import assign_keys, max_key
 from refinery.operators.quality import error_summary
+from refinery.functions import constants as K
 from refinery.sources.tables import read_declared
 
+# Every text a check can report.
+MESSAGES = (K.MSG_TYPE, K.MSG_REQUIRED, K.MSG_LENGTH, K.MSG_TIMESTAMP, K.MSG_LABEL, K.MSG_RANGE)
+
 
 def quarantines(spark: SparkSession, root: str) -> list[tuple[str, str, DataFrame, set[str]]]:
     """(source table, record key, violation rows, messages its checks can produce) of the four
@@ -32,10 +36,12 @@ def quarantines(spark: SparkSession, root: str) -> list[tuple[str, str, DataFram
 
 def catalog_update(existing: DataFrame, messages: DataFrame) -> DataFrame:
     """Rows to append: each message equal to no catalog text, numbered after the maximum in
-    ascending binary order of the text."""
+    ascending binary order of the text. Messages come from the checks' fixed texts, so there
+    are at most as many as there are message constants."""
     fresh = (messages.select(F.col("error_message").alias("Error_Message")).filter(F.col("Error_Message").isNotNull())
                      .distinct().join(existing.select("Error_Message"), "Error_Message", "left_anti"))
-    return assign_keys(fresh, ["Error_Message"], "Error_Id", start=max_key(existing, "Error_Id") + 1) \
+    return assign_keys(fresh, ["Error_Message"], "Error_Id", start=max_key(existing, "Error_Id") + 1,
+                       at_most=len(MESSAGES)) \
         .select("Error_Id", "Error_Message")
 
 

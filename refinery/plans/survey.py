@@ -45,8 +45,12 @@ def gender_dimension(survey: DataFrame) -> DataFrame:
     return first_seen_dimension(survey, "gender", KEY, "GenderID", "GenderDescription")
 
 
+# Age groups are the labelled bins plus NULL: a fixed bound on the dimension's size.
+AGE_GROUP_MEMBERS = (K.AGE_BIN_STOP - K.AGE_BIN_START) // K.AGE_BIN_WIDTH + 1
+
+
 def age_group_dimension(cleaned: DataFrame) -> DataFrame:
-    return first_seen_dimension(cleaned, "Age Group", KEY, "AgeGroupID", "AgeGroupName")
+    return first_seen_dimension(cleaned, "Age Group", KEY, "AgeGroupID", "AgeGroupName", at_most=AGE_GROUP_MEMBERS)
 
 
 def normalize(cleaned: DataFrame) -> dict[str, DataFrame]:

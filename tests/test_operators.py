@@ -6,6 +6,7 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from refinery.operators.dimensions import attach_key, first_seen_dimension, static_dimension, upsert_dimension
 from refinery.operators.keys import assign_keys
@@ -89,3 +90,10 @@ def test_key_and_foreign_key_checks(spark):
                   if r.pid is not None)
     assert dups == [(10, 2)]
     assert any(r.pid is None for r in key_violations(parent, ["pid"]).collect())
+
+
+def test_bounded_keys_match_scalable_keys(spark):
+    df = spark.createDataFrame([(v,) for v in [5, None, 3, 9, 1]], "v BIGINT")
+    a = sorted(((r.k, r.v) for r in assign_keys(df, [F.col("v").asc_nulls_first()], "k", start=7).collect()), key=lambda t: t[0])
+    b = sorted(((r.k, r.v) for r in assign_keys(df, [F.col("v").asc_nulls_first()], "k", start=7, at_most=10).collect()), key=lambda t: t[0])
+    assert a == b
