@@ -37,7 +37,7 @@ def blank_profile(df: DataFrame, table_name: str) -> DataFrame:
                                  F.col(f"b{i}").cast("long").alias("blank_count"))
                         for i, f in enumerate(df.schema.fields)])
     long = wide.select(F.col("__rows").cast("long").alias("row_count"), F.inline(entries))
-    filled = (F.col("row_count") - F.col("null_count") - F.col("blank_count")) / F.col("row_count")
+    filled = F.try_divide(F.col("row_count") - F.col("null_count") - F.col("blank_count"), F.col("row_count"))
     return long.select(F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count",
                        "blank_count", filled.cast("double").alias("filled_fraction"))
 

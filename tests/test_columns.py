@@ -73,3 +73,11 @@ def test_combine_date_time(spark):
     df = spark.createDataFrame(rows, "d STRING, t STRING")
     got = [r[0] for r in df.select(combine_date_time("d", "t").cast("string")).collect()]
     assert got == ["2020-02-29 23:59:00", None, None, None, None, "2019-12-31 00:00:00"]
+
+
+def test_blank_profile_of_an_empty_table(spark):
+    from refinery.plans.profiling import blank_profile
+
+    empty = spark.createDataFrame([], "a STRING, b BIGINT")
+    rows = {r.column_name: r for r in blank_profile(empty, "t").collect()}
+    assert rows["a"].row_count == 0 and rows["a"].filled_fraction is None
