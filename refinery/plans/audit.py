@@ -47,6 +47,7 @@ class AuditStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_root = seed_root
+        self._next: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -66,14 +67,31 @@ class AuditStore:
             return seed.unionByName(appended)
         return appended
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame, last_id: int | None = None) -> None:
+        """Append rows; ``last_id`` is the highest ID among them when the caller allocated it."""
         ddl, _ = STORE_TABLES[name]
         cols = [c.strip().split(" ")[0] for c in ddl.split(",")]
         df.select(*cols).write.mode("append").parquet(self.path(name))
+        if last_id is not None and name in self._next:
+            self._next[name] = max(self._next[name], last_id + 1)
+        else:
+            self._next.pop(name, None)
 
     def next_id(self, name: str) -> int:
-        _, key = STORE_TABLES[name]
-        return max_key(self.read(name), key) + 1
+        """The next free ID of a table. All tables' maxima are read in one job on first use;
+        the store then advances them itself as the single writer appends."""
+        if name not in self._next:
+            parts = []
+            for table, (_, key) in STORE_TABLES.items():
+                if key is not None and table not in self._next:
+                    parts.append(self.read(table).agg(F.max(key).cast("long").alias("m"))
+                                 .select(F.lit(table).alias("t"), "m"))
+            out = parts[0]
+            for p in parts[1:]:
+                out = out.unionByName(p)
+            for r in out.collect():
+                self._next[r["t"]] = (r["m"] or 0) + 1
+        return self._next[name]
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, seed_root: str | None = None) -> AuditStore:
@@ -90,7 +108,7 @@ class AuditStore:
             return int(row["id"])
         new_id = self.next_id("file_categories")
         self.append("file_categories", self.spark.createDataFrame(
-            [(new_id, name, None)], schemas.FILE_CATEGORIES))
+            [(new_id, name, None)], schemas.FILE_CATEGORIES), last_id=new_id)
         return new_id
 
     def upsert_categories(self, incoming: DataFrame, name_col: str = "File_Category_Name",
@@ -109,7 +127,7 @@ class AuditStore:
     def register_file(self, file_name: str, category_id: int) -> int:
         file_id = self.next_id("file_registry")
         self.append("file_registry", self.spark.createDataFrame(
-            [(file_id, category_id, file_name)], schemas.FILE_REGISTRY))
+            [(file_id, category_id, file_name)], schemas.FILE_REGISTRY), last_id=file_id)
         return file_id
 
     def record_run(self, run: dict, run_id: int | None = None) -> int:
@@ -117,7 +135,8 @@ class AuditStore:
         row = dict(run, Processing_File_Id=run_id)
         ddl, _ = STORE_TABLES["run_log"]
         cols = [c.strip().split(" ")[0] for c in ddl.split(",")]
-        self.append("run_log", self.spark.createDataFrame([tuple(row.get(c) for c in cols)], ddl))
+        self.append("run_log", self.spark.createDataFrame([tuple(row.get(c) for c in cols)], ddl),
+                    last_id=max(run_id, self._next.get("run_log", 1) - 1))
         return run_id
 
 
