@@ -53,14 +53,17 @@ def incident_violations(feed: DataFrame) -> DataFrame:
 
 
 def loaded_incidents(feed: DataFrame) -> DataFrame:
-    """Per IncidentNum the current record with the smallest PdId, unless it fails a check.
+    """Per IncidentNum the current record with the smallest PdId, unless it fails a check."""
+    return loaded_from_checked(checked_current(feed), feed.columns)
 
-    A grouped ``min`` over a struct led by PdId, partial on the map side."""
-    current = checked_current(feed)
+
+def loaded_from_checked(current: DataFrame, columns: list[str]) -> DataFrame:
+    """``loaded_incidents`` over already checked current versions: a grouped ``min`` over a
+    struct led by PdId, partial on the map side."""
     others = [c for c in current.columns if c not in (KEY, "IncidentNum")]
     first = (current.groupBy("IncidentNum").agg(F.min(F.struct(KEY, *others)).alias("r"))
                     .select("IncidentNum", *[F.col(f"r.{c}").alias(c) for c in [KEY, *others]]))
-    return first.filter(F.size("__errors") == 0).select(*feed.columns)
+    return first.filter(F.size("__errors") == 0).select(*columns)
 
 
 def location_table(loaded: DataFrame) -> DataFrame:
@@ -116,12 +119,13 @@ def load_crime_schema(spark: SparkSession, root: str, out_root: str | None = Non
     start = dt.datetime.now()
     out = out_root or workspace(spark, "crime-schema")
     feed = read_incidents(spark, root)
-    loaded = materialize(loaded_incidents(feed))
+    checked = materialize(checked_current(feed))
+    loaded = materialize(loaded_from_checked(checked, feed.columns))
     locations = location_table(loaded)
     write_table(locations, f"{out}/Location")
     locations = spark.read.parquet(f"{out}/Location")
     write_table(incident_table(loaded, locations), f"{out}/Incident")
-    write_table(left_out_incidents(feed, loaded), f"{out}/Left_Out")
+    write_table(left_out_incidents(checked, loaded), f"{out}/Left_Out")
     incidents = spark.read.parquet(f"{out}/Incident")
     left_out = spark.read.parquet(f"{out}/Left_Out")
     store = AuditStore.create(spark, f"{out}/audit", seed_root=root)
@@ -130,10 +134,9 @@ def load_crime_schema(spark: SparkSession, root: str, out_root: str | None = Non
     return incidents
 
 
-def left_out_incidents(feed: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Current records the crime schema does not load, with the reason: failed checks, or a
-    smaller PdId holding the same IncidentNum."""
-    current = checked_current(feed)
+def left_out_incidents(current: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Checked current records the crime schema does not load, with the reason: failed
+    checks, or a smaller PdId holding the same IncidentNum."""
     return (current.join(loaded.select(KEY), KEY, "left_anti")
                    .select(KEY, "IncidentNum",
                            F.when(F.size("__errors") > 0, F.lit("failed checks"))
