@@ -8,6 +8,7 @@ import os
 import pytest
 
 from refinery.plans import audit, collisions, crime, errors, parking, profiling, quarantine, survey
+from refinery.streaming import upsert
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -42,6 +43,8 @@ CASES = [
     (survey.survey_duplicate_responses, survey.SURVEY_DUPLICATE_RESPONSES_SQL, None),
     (survey.survey_usage_by_age_group, survey.SURVEY_USAGE_BY_AGE_GROUP_SQL, None),
     (crime.upsert_incident_revisions, crime.UPSERT_INCIDENT_REVISIONS_SQL, None),
+    (upsert.stream_incident_upsert, crime.UPSERT_INCIDENT_REVISIONS_SQL, None),
+    (upsert.stream_collision_upsert, collisions.UPSERT_COLLISION_REVISIONS_SQL, None),
     (crime.quarantine_incident_reports, crime.QUARANTINE_INCIDENT_REPORTS_SQL, None),
     (crime.incident_location_table, crime.INCIDENT_LOCATION_TABLE_SQL, None),
     (crime.load_crime_schema, crime.LOAD_CRIME_SCHEMA_SQL, None),
