@@ -97,3 +97,14 @@ def test_bounded_keys_match_scalable_keys(spark):
     a = sorted(((r.k, r.v) for r in assign_keys(df, [F.col("v").asc_nulls_first()], "k", start=7).collect()), key=lambda t: t[0])
     b = sorted(((r.k, r.v) for r in assign_keys(df, [F.col("v").asc_nulls_first()], "k", start=7, at_most=10).collect()), key=lambda t: t[0])
     assert a == b
+
+
+def test_conform_casts_and_flags_values_that_do_not_convert(spark):
+    from refinery.operators.quality import conform, violations
+
+    df = spark.createDataFrame([(1, "12", "2020-01-01"), (2, "1200A", None), (3, None, "bad")],
+                               "id BIGINT, street_num STRING, day STRING")
+    cast, checks = conform(df, "ID BIGINT, STREET_NUM INT, DAY DATE")
+    assert dict(cast.dtypes) == {"id": "bigint", "STREET_NUM": "int", "DAY": "date"}
+    got = sorted((r.id, r.column_name, r.value) for r in violations(df, ["id"], checks).collect())
+    assert got == [(2, "street_num", "1200A"), (3, "day", "bad")]
