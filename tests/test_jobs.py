@@ -258,3 +258,21 @@ def test_stream_registration_resumes_after_restart(spark, sf001):
                .agg(F.min("File_Category_Id").alias("id")).collect()}
     for r in files.join(named.select("Arrival_Id", "File_Category_Name"), "Arrival_Id").collect():
         assert r.File_Category_Id == by_name[r.File_Category_Name]
+
+
+def test_cascade_delete_leaves_no_orphans(spark, sf001):
+    from refinery.operators.quality import key_violations, orphans
+    from refinery.plans import collisions as C
+
+    ws = _scratch()
+    C.write_schema(C.schema_tables(C.loaded_collisions(C.read_collisions(spark, sf001))), f"{ws}/loaded")
+    parent = spark.read.parquet(f"{ws}/loaded/Collision")
+    doomed = parent.filter(F.col("collision_date") < F.make_date(F.lit(2019), F.lit(1), F.lit(1)))
+    assert doomed.count() > 0
+    counts = {n: (b, a) for n, b, a in C.cascade_delete(spark, f"{ws}/loaded", f"{ws}/after", doomed)}
+    after_parent = spark.read.parquet(f"{ws}/after/Collision")
+    assert key_violations(after_parent, ["collision_id"]).count() == 0
+    for table, _, _ in C.CHILD_TABLES:
+        child = spark.read.parquet(f"{ws}/after/{table}")
+        assert orphans(child, after_parent, [("collision_id", "collision_id")]).count() == 0
+        assert counts[table] == counts["Collision"]
