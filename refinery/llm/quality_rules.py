@@ -60,44 +60,43 @@ def _bound(value: Column, use) -> Column:
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the column ``quality``, a struct of all counts and ratios of the column ``text``.
+    """Add all counts and ratios of the column ``text``, in columns that begin with quality_.
 
-    Null, empty and blank texts have zero counts and ratios.
+    Null, empty and blank texts have zero counts and ratios. The steps are columns of their own,
+    not fields of a struct, since Spark would copy those into each place that uses them.
     """
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    words = F.filter(F.split(content, WORD_GAP), lambda w: w != "")
-    lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD_CHARACTER))
-    parts = docs.withColumn("quality", F.struct(words.alias("words"), lines.alias("lines"), F.regexp_count(content, F.lit(SYMBOLS)).alias("symbols")))
-    own, part_lines = F.col("quality.words"), F.col("quality.lines")
-    n_words, n_lines = F.size(own), F.size(part_lines)
+    words, lines, n_words, n_lines = (F.col(f"quality_{c}") for c in ("words", "lines", "n_words", "n_lines"))
 
     def lines_with(pattern: str) -> Column:
-        return F.size(F.filter(part_lines, lambda line: line.rlike(pattern)))
-
-    counted = parts.withColumn("quality", F.struct(
-        n_words.cast("long").alias("n_words"), F.char_length(F.array_join(own, "")).cast("long").alias("word_chars"),
-        F.col("quality.symbols").cast("long").alias("n_symbols"), n_lines.cast("long").alias("n_lines"),
-        (n_lines - F.size(F.array_distinct(part_lines))).cast("long").alias("n_dup_lines"),
-        _repeat_words(own, n_words).cast("long").alias("n_repeat_words"),
-        F.size(F.filter(own, lambda w: F.lower(w).isin(STOP_WORDS))).alias("stop_words"),
-        lines_with(r"^\s*[-*•] ").alias("bullets"), lines_with(r"(\.\.\.|…)\s*$").alias("ellipses")))
-
-    def ratio(part: str, whole: str) -> Column:
-        return F.coalesce(F.try_divide(F.col(f"quality.{part}"), F.col(f"quality.{whole}")), F.lit(0.0))
-
-    return counted.withColumn("quality", F.struct(
-        *(F.col(f"quality.{c}").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
-        (100 * ratio("n_repeat_words", "n_words")).alias("repeat_percent"), ratio("word_chars", "n_words").alias("mean_word_length"),
-        ratio("n_symbols", "n_words").alias("symbols_per_word"), ratio("stop_words", "n_words").alias("stop_word_ratio"),
-        ratio("n_dup_lines", "n_lines").alias("duplicate_line_ratio"), ratio("bullets", "n_lines").alias("bullet_line_ratio"),
-        ratio("ellipses", "n_lines").alias("ellipsis_line_ratio")))
+        return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+
+    def ratio(part: str, whole: Column) -> Column:
+        return F.coalesce(F.try_divide(F.col(f"quality_{part}"), whole), F.lit(0.0))
+
+    split = docs.withColumns({
+        "quality_words": F.filter(F.split(content, WORD_GAP), lambda w: w != ""),
+        "quality_lines": F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD_CHARACTER)),
+        "quality_n_symbols": F.regexp_count(content, F.lit(SYMBOLS)).cast("long")})
+    sized = split.withColumns({"quality_n_words": F.size(words).cast("long"), "quality_n_lines": F.size(lines).cast("long")})
+    counted = sized.withColumns({
+        "quality_word_chars": F.char_length(F.array_join(words, "")).cast("long"),
+        "quality_n_dup_lines": n_lines - F.size(F.array_distinct(lines)),
+        "quality_n_repeat_words": _repeat_words(words, n_words.cast("int")).cast("long"),
+        "quality_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
+        "quality_bullets": lines_with(r"^\s*[-*•] "), "quality_ellipses": lines_with(r"(\.\.\.|…)\s*$")}).drop("quality_words", "quality_lines")
+    return counted.withColumns({
+        "quality_repeat_percent": 100 * ratio("n_repeat_words", n_words), "quality_mean_word_length": ratio("word_chars", n_words),
+        "quality_symbols_per_word": ratio("n_symbols", n_words), "quality_stop_word_ratio": ratio("stop_words", n_words),
+        "quality_duplicate_line_ratio": ratio("n_dup_lines", n_lines), "quality_bullet_line_ratio": ratio("bullets", n_lines),
+        "quality_ellipsis_line_ratio": ratio("ellipses", n_lines)})
 
 
 def failed_rules(thresholds: tuple = THRESHOLDS) -> Column:
-    """Names of the measures of the column ``quality`` that lie outside their bounds."""
+    """Names of the measures that lie outside their bounds."""
     checks = []
     for name, low, high in thresholds:
-        value = F.col(f"quality.{name}")
+        value = F.col(f"quality_{name}")
         outside = (value < low if low is not None else F.lit(False)) | (value > high if high is not None else F.lit(False))
         checks.append(F.when(outside, F.lit(name)))
     return F.array_compact(F.array(*checks))
@@ -105,8 +104,8 @@ def failed_rules(thresholds: tuple = THRESHOLDS) -> Column:
 
 def base_failed() -> Column:
     """Too few words, or too many of them in repeated windows; in whole numbers, so without rounding."""
-    return (F.col("quality.n_words") < MIN_WORDS) | (
-        100 * F.col("quality.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("quality.n_words"))
+    return (F.col("quality_n_words") < MIN_WORDS) | (
+        100 * F.col("quality_n_repeat_words") > MAX_REPEAT_PERCENT * F.col("quality_n_words"))
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
@@ -116,7 +115,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
     that equal an earlier line. failed_rules names what the document is rejected for.
     """
     judged = measured(docs.select("doc_id", "text")).withColumn("failed_rules", failed_rules())
-    counts = [F.col(f"quality.{c}").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    counts = [F.col(f"quality_{c}").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return judged.select("doc_id", *counts, base_failed().alias("base_failed"),
                          (~base_failed() & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules")
 
@@ -124,4 +123,6 @@ def quality_report(docs: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with the columns they have."""
     judged = measured(docs.select(F.struct("*").alias("row"), "text"))
-    return judged.filter(~base_failed() & (F.size(failed_rules()) == 0)).select("row.*")
+    # a filter would be pushed below the steps and repeat them for each word; a generator stays where it is
+    passes = F.when(~base_failed() & (F.size(failed_rules()) == 0), F.array(F.lit(True)))
+    return judged.select("row", F.explode(passes).alias("passes")).select("row.*")
