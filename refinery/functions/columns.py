@@ -67,12 +67,12 @@ def longer_than(c: str | Column, n: int) -> Column:
 def is_int32_text(c: str | Column) -> Column:
     """True when the text is an optionally signed run of ASCII digits within the 32-bit range."""
     x = col_of(c)
-    return F.coalesce(x.rlike(r"^[+-]?[0-9]+$") & x.try_cast("int").isNotNull(), F.lit(False))
+    return F.coalesce(x.rlike(r"^[+-]?[0-9]+\z") & x.try_cast("int").isNotNull(), F.lit(False))
 
 
 def is_decimal_text(c: str | Column) -> Column:
     """True when the text is a plain decimal number such as ``-12``, ``4626.11`` or ``.5``."""
-    return F.coalesce(col_of(c).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), F.lit(False))
+    return F.coalesce(col_of(c).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), F.lit(False))
 
 
 def parse_strict(c: str | Column, pattern: str, fmt: str) -> Column:
@@ -103,7 +103,9 @@ def combine_date_time(date_text: str | Column, time_text: str | Column) -> Colum
     d = col_of(date_text)
     t = col_of(time_text)
     ok = us_date(d).isNotNull() & clock_time(t).isNotNull()
-    return F.when(ok, F.try_to_timestamp(F.concat_ws(" ", d, t), F.lit("MM/dd/yyyy HH:mm"))).cast("timestamp_ntz")
+    # ISO text is read as it stands, while a zoned time would move out of the hour that summer time skips
+    iso = F.concat(F.substring(d, 7, 4), F.lit("-"), F.substring(d, 1, 2), F.lit("-"), F.substring(d, 4, 2), F.lit(" "), t, F.lit(":00"))
+    return F.when(ok, iso.try_cast("timestamp_ntz"))
 
 
 def calendar_parts(ts: str | Column) -> dict[str, Column]:

@@ -177,13 +177,16 @@ def conform(df: DataFrame, ddl: str) -> tuple[DataFrame, list[Check]]:
 
 
 def column_error_table(violation_rows: DataFrame, records: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
-    """One row per violation with its record's ``Record_ID`` (from ``records``), the rule's
-    error code and the ID of its message: the smallest ``Error_Id`` of that text in
-    ``catalog``."""
+    """One row per violation with its record's ``Record_ID`` (from ``records``), see ``link_messages``."""
+    return link_messages(violation_rows.join(records.select(key, "Record_ID"), key), catalog)
+
+
+def link_messages(errors: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Errors of records (``Record_ID``) with the rule's error code and the ID of their message:
+    the smallest ``Error_Id`` of that text in ``catalog``."""
     codes = F.create_map(*[x for k, v in K.ERROR_CODES.items() for x in (F.lit(k), F.lit(v))])
     message_ids = catalog.groupBy(F.col("Error_Message").alias("error_message")).agg(F.min("Error_Id").alias("Error_Id"))
-    return (violation_rows.join(records.select(key, "Record_ID"), key)
-                          .join(message_ids, "error_message", "left")
-                          .select("Record_ID", F.col("column_name").alias("Column_Name"),
+    return (errors.join(message_ids, "error_message", "left")
+                  .select("Record_ID", F.col("column_name").alias("Column_Name"),
                                   F.try_element_at(codes, F.col("rule")).cast("int").alias("Error_Code"),
                                   F.col("Error_Id").cast("long")))

@@ -129,8 +129,9 @@ def load_crime_schema(spark: SparkSession, root: str, out_root: str | None = Non
     incidents = spark.read.parquet(f"{out}/Incident")
     left_out = spark.read.parquet(f"{out}/Left_Out")
     store = AuditStore.create(spark, f"{out}/audit", seed_root=root)
+    messages = checked.select(F.explode("__errors.error_message").alias("message")).distinct().count()
     record_job_run(store, root, "incident_reports", "PoliceIncidents", start, feed.count(), incidents.count(),
-                   left_out.filter(F.col("reason") == "failed checks").count())
+                   left_out.filter(F.col("reason") == "failed checks").count(), messages)
     return incidents
 
 

@@ -111,7 +111,7 @@ def record_errors(raw: DataFrame, run_id: int) -> DataFrame:
     rejected records are never joined back to the table.
     """
     flagged = with_errors(raw, meter_checks(raw)).filter(F.size("__errors") > 0)
-    text = F.encode(F.to_json(F.struct(*[F.col(c) for c in raw.columns])), "UTF-8")
+    text = F.encode(F.to_json(F.struct(*[F.col(c) for c in raw.columns]), {"ignoreNullFields": "false"}), "UTF-8")
     per_meter = (flagged.select(KEY, F.size("__errors").alias("n"), text.alias("Record_Text"))
                         .groupBy(KEY).agg(F.max("n").cast("long").alias("error_count"),
                                           F.min("Record_Text").alias("Record_Text")))

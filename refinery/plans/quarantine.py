@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators.keys import assign_keys
-from refinery.operators.quality import column_error_table, error_summary
+from refinery.operators.quality import link_messages
 from refinery.plans.audit import AuditStore
 from refinery.plans.errors import catalog_update
 from refinery.session import materialize, workspace
+from refinery.sources.files import total_bytes
 from refinery.sources.tables import table_path, write_table
 
 
@@ -37,23 +38,24 @@ def quarantine_run(spark: SparkSession, store: AuditStore, source_root: str, sou
 
     store.append("error_messages", catalog_update(store.read("error_messages"), stored))
 
-    text = F.encode(F.to_json(F.struct(*[F.col(f"`{c}`") for c in data_cols])), "UTF-8")
-    rejected = (checked.filter(F.size("__errors") > 0).groupBy(key).agg(F.min(text).alias("Record_Text")))
-    records = assign_keys(rejected, [key], "Record_ID", start=store.next_id("record_errors"))
+    # every different rejected row is a record of its own, also when several share a key
+    text = F.encode(F.to_json(F.struct(*[F.col(f"`{c}`") for c in data_cols]), {"ignoreNullFields": "false"}), "UTF-8")
+    rejected = (checked.filter(F.size("__errors") > 0).select(key, text.alias("Record_Text"), "__errors")
+                .dropDuplicates([key, "Record_Text"]))
+    records = assign_keys(rejected, [key, "Record_Text"], "Record_ID", start=store.next_id("record_errors"))
     store.append("record_errors", records.select("Record_ID", F.lit(run_id).cast("long").alias("Processing_File_Id"),
                                                  "Record_Text"))
-    store.append("column_errors", column_error_table(stored, records, store.read("error_messages"), key))
+    store.append("column_errors", link_messages(records.select("Record_ID", F.inline("__errors")), store.read("error_messages")))
 
-    counts = error_summary(stored, key).first()
-    rows_in = checked.count()
+    distinct_errors = stored.agg(F.count_distinct("error_message")).first()[0]
+    rows_in, valid = checked.agg(F.count("*"), F.count_if(F.size("__errors") == 0)).first()
     category_id = store.category_id(category)
     file_id = store.register_file(table_path(source_root, source), category_id)
     store.record_run({
         "File_Id": file_id, "Time_Of_Arrival": start, "Process_StartTime": start,
-        "Process_End_Time": dt.datetime.now(), "Input_File_Size": "0",
-        "Initial_Count_Of_Records": rows_in, "Count_Of_Processed_Records": rows_in - int(counts["error_records"]),
-        "Count_Of_Error_Records": int(counts["error_records"]),
-        "Count_of_Distinct_Errors": int(counts["distinct_errors"]), "status": "succeeded",
+        "Process_End_Time": dt.datetime.now(), "Input_File_Size": str(total_bytes(spark, table_path(source_root, source))),
+        "Initial_Count_Of_Records": rows_in, "Count_Of_Processed_Records": valid,
+        "Count_Of_Error_Records": records.count(), "Count_of_Distinct_Errors": distinct_errors, "status": "succeeded",
     }, run_id=run_id)
     return stored
 

@@ -81,3 +81,19 @@ def test_blank_profile_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "a STRING, b BIGINT")
     rows = {r.column_name: r for r in blank_profile(empty, "t").collect()}
     assert rows["a"].row_count == 0 and rows["a"].filled_fraction is None
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("03/10/2019", "02:30"), ("02/30/2019", "02:30"), ("03/10/2019", "24:00")], "d string, t string")
+        got = [r[0] for r in df.select(combine_date_time("d", "t").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2019-03-10 02:30:00", None, None]
+
+
+def test_a_final_line_break_is_not_part_of_a_number(spark):
+    df = spark.createDataFrame([("12",), ("12\n",)], "x string")
+    assert [r[0] for r in df.select(is_int32_text("x")).collect()] == [True, False]

@@ -3,6 +3,7 @@ and approximate profiles against exact counts."""
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -216,16 +217,20 @@ def test_quarantine_run_stores_errors_under_its_run(spark, sf001, source):
     violations = q.quarantine_run(spark, store, sf001, source, args[0], args[1], args[2], args[3], ws)
     key = args[1]
     records = store.read("record_errors")
-    assert records.count() == violations.select(key).distinct().count()
+    # one record for every different rejected row, also if a survey user has several
+    rejected = args[2].filter(F.size("__errors") > 0).distinct()
+    assert records.count() == rejected.count()
     assert records.filter(F.col("Processing_File_Id") != run_before).count() == 0
     column_errors = store.read("column_errors")
-    assert column_errors.count() == violations.count()
+    assert column_errors.count() == rejected.select(F.explode("__errors")).count()
     assert column_errors.filter(F.col("Error_Id").isNull() | F.col("Error_Code").isNull()).count() == 0
     run = store.read("run_log").filter(F.col("Processing_File_Id") == run_before).first()
-    assert run.Count_Of_Error_Records == violations.select(key).distinct().count()
+    assert run.Count_Of_Error_Records == records.count()
+    assert int(run.Input_File_Size) > 0
+    assert len(json.loads(bytes(records.first().Record_Text))) == len(args[2].columns) - 1
     assert run.Count_of_Distinct_Errors == violations.select("error_message").distinct().count()
     valid = spark.read.parquet(f"{ws}/valid/{source}")
-    assert valid.count() == args[2].filter(F.size("__errors") == 0).count()
+    assert valid.count() == args[2].filter(F.size("__errors") == 0).count() == run.Count_Of_Processed_Records
     if source != "survey_responses":
         # one checked row per key here; survey users may hold a valid and a rejected response
         assert valid.join(violations.select(key).distinct(), key, "left_semi").count() == 0
