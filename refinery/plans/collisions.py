@@ -242,6 +242,22 @@ SELECT * EXCLUDE (rn) FROM (
 _DATETIME_OK = ("(regexp_full_match(collision_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
                 "AND try_strptime(collision_datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
 
+
+def collision_foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Stored child rows whose collision is missing, as a partial load or an interrupted delete
+    leaves them."""
+    from refinery.operators.quality import orphans
+
+    child = spark.read.parquet(f"{root}/stored_collision_children.parquet")
+    parent = spark.read.parquet(f"{root}/stored_collisions.parquet")
+    return orphans(child, parent, [("collision_id", "collision_id")]).select("table_name", "child_id", "collision_id")
+
+
+COLLISION_FOREIGN_KEY_CHECK_SQL = """
+SELECT table_name, child_id, collision_id FROM stored_collision_children c
+WHERE collision_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stored_collisions p WHERE p.collision_id = c.collision_id)
+"""
+
 COLLISION_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     [f"SELECT case_id, 'collision_datetime' AS column_name, 'type' AS rule, "
      f"'value does not convert to the declared type' AS error_message, collision_datetime AS value FROM cur "

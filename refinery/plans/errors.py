@@ -51,7 +51,8 @@ def error_message_catalog(spark: SparkSession, root: str) -> DataFrame:
     Each check carries a fixed message, so a quarantine whose messages are all in the catalog
     cannot add one and is not run; the others are scanned only for their new messages."""
     existing = read_declared(spark, root, "error_messages")
-    known = {r["Error_Message"] for r in existing.select("Error_Message").distinct().collect()}
+    known = {r["Error_Message"] for r in existing.filter(F.col("Error_Message").isin(list(MESSAGES)))
+             .select("Error_Message").distinct().collect()}
     messages = None
     for _, _, rows, possible in quarantines(spark, root):
         missing = sorted(possible - known)

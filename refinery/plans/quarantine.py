@@ -100,3 +100,24 @@ def quarantine_survey_responses(spark: SparkSession, root: str) -> DataFrame:
     rows = survey.read_survey(spark, root)
     return _run(spark, root, "survey_responses", "SocialMedia", survey.KEY,
                 with_errors(rows, survey.survey_checks()), survey.survey_violations(rows))
+
+
+def survey_quarantine_records(spark: SparkSession, root: str) -> DataFrame:
+    """The rejected survey responses of a quarantine run as the audit store holds them: one row
+    per record and failed column, with the run, the message's ID and the record's text."""
+    from refinery.operators.quality import with_errors
+    from refinery.plans import survey
+    from refinery.plans.errors import error_message_catalog
+    from refinery.sources.tables import read_declared
+
+    ws = workspace(spark, "quarantine-survey-records")
+    store = AuditStore.create(spark, f"{ws}/audit", seed_root=root)
+    # the run then refers to the messages by the IDs that the whole catalog gives them
+    known = read_declared(spark, root, "error_messages").select("Error_Id")
+    store.append("error_messages", error_message_catalog(spark, root).join(known, "Error_Id", "left_anti"))
+    rows = survey.read_survey(spark, root)
+    quarantine_run(spark, store, root, "survey_responses", "SocialMedia", survey.KEY,
+                   with_errors(rows, survey.survey_checks()), survey.survey_violations(rows), ws)
+    user = F.get_json_object(F.decode("Record_Text", "UTF-8"), f"$.{survey.KEY}").cast("long")
+    return (store.read("record_errors").join(store.read("column_errors"), "Record_ID")
+            .select("Record_ID", user.alias("user_id"), "Column_Name", "Error_Code", "Error_Id", "Processing_File_Id", "Record_Text"))

@@ -281,3 +281,16 @@ def test_cascade_delete_leaves_no_orphans(spark, sf001):
         child = spark.read.parquet(f"{ws}/after/{table}")
         assert orphans(child, after_parent, [("collision_id", "collision_id")]).count() == 0
         assert counts[table] == counts["Collision"]
+
+
+def test_survey_records_hold_every_rejected_response(spark, sf001):
+    from refinery.operators.quality import with_errors
+    from refinery.plans.quarantine import survey_quarantine_records
+
+    rows = survey_quarantine_records(spark, sf001).collect()
+    rejected = with_errors(survey.read_survey(spark, sf001), survey.survey_checks()).filter(F.size("__errors") > 0).distinct()
+    assert len(rows) == rejected.select(F.explode("__errors")).count()
+    records = sorted({(r.Record_ID, r.user_id) for r in rows})
+    assert [i for i, _ in records] == list(range(1, rejected.count() + 1))
+    assert [u for _, u in records] == sorted(u for _, u in records)
+    assert all(r.Error_Id is not None and len(json.loads(bytes(r.Record_Text))) == 40 for r in rows)
