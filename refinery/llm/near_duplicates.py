@@ -7,10 +7,11 @@
    then by the pigeonhole principle some chunk differs in no more symbols than the allowance of
    that chunk, 0 or 1. Each allowed error is enumerated as a key that leaves one symbol out, so
    all pairs within the distance share a key.
-4. Every bucket of a key first links its members in a row. Pairs that this doesn't connect are
-   then compared all, large buckets in blocks. So no bucket yields all pairs of a group of copies,
+4. The members of a key's bucket are first compared with its smallest document. Members that this
+   doesn't connect are then compared with each other, large buckets in blocks. So no bucket yields all pairs of a group of copies,
    and no link between different components is lost.
-5. Every candidate is confirmed on the full sets.
+5. Pairs whose sets must differ too much, by a bound that never errs, are left out; every other
+   candidate is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ MAX_DISTANCE = 29
 RULED_OUT = 48
 """Signatures further apart than this are not compared in full. Two sets of similarity 0.85 differ
 in 18 of 120 symbols on average; 48 or more happen less than once in 10**11 such pairs."""
+PARITY_BITS = 1024
+"""Bits that tell how many of a set's shingles fall on them, even or odd. Every shingle that only one
+of two sets has changes one bit, so the sets differ in at least as many shingles as in bits."""
 BUCKET_BLOCK = 2000
 """Buckets with more members are compared in blocks of this size, one task group for each pair."""
 
@@ -93,7 +97,19 @@ def _sets(block: text_arrays.Block, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(rows, np.arange(block.rows + 1))
 
 
-_SIGNED = "doc_id long, n_shingles long, digest_a long, digest_b long, signature binary, keys array<long>"
+def parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row of ``PARITY_BITS`` packed bits for each set; set i is ``hashes[bounds[i]:bounds[i + 1]]``."""
+    found = np.empty((len(bounds) - 1, PARITY_BITS // 8), dtype=np.uint8)
+    bits = (hashes % np.uint64(PARITY_BITS)).astype(np.int64)
+    for low in range(0, len(found), 1000):
+        high = min(low + 1000, len(found))
+        sets = np.repeat(np.arange(high - low), np.diff(bounds[low:high + 1]))
+        uses = np.bincount(sets * PARITY_BITS + bits[bounds[low]:bounds[high]], minlength=(high - low) * PARITY_BITS)
+        found[low:high] = np.packbits((uses & 1).astype(np.uint8).reshape(high - low, PARITY_BITS), axis=1)
+    return found
+
+
+_SIGNED = "doc_id long, n_shingles long, digest_a long, digest_b long, signature binary, parity binary, keys array<long>"
 
 
 def _signer(size: int):
@@ -118,8 +134,9 @@ def _signer(size: int):
                                                      pa.array(keys.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(block.first, block.rows).cast(pa.int64()), pa.array(counts, pa.int64()),
-                    pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(marks, pa.binary()), lists,
-                ], names=["doc_id", "n_shingles", "digest_a", "digest_b", "signature", "keys"])
+                    pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(marks, pa.binary()),
+                    pa.array([row.tobytes() for row in parities(hashes, bounds)], pa.binary()), lists,
+                ], names=["doc_id", "n_shingles", "digest_a", "digest_b", "signature", "parity", "keys"])
     return signed
 
 
@@ -151,34 +168,43 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[
         yield pa.Table.from_batches(held)
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different components within each bucket, by their first common key only."""
-    slots, allowed = np.array(_slots()), np.array(allowances())
-    for table in _whole_groups(batches, ["key", "cell"]):
-        key, cell, slot, doc, part, block = (table.column(c).to_numpy() for c in ("key", "cell", "slot", "doc_id", "component", "block"))
-        signed = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SYMBOLS)
-        at, step = np.arange(len(key)), 0
-        while True:
-            step += 1
-            at = at[at + step < len(key)]
-            at = at[(key[at] == key[at + step]) & (cell[at] == cell[at + step])]
-            if not len(at):
-                break
-            other = at + step
-            # a pair of blocks is compared in the cell of both, a pair within a block in its own cell
-            low, high = np.minimum(block[at], block[other]), np.maximum(block[at], block[other])
-            use = (part[at] != part[other]) & (cell[at] == (high * (high + 1) // 2 + low))
-            left, right = at[use], other[use]
-            if not len(left):
-                continue
-            differs = (signed[left] != signed[right]).reshape(len(left), -1, CHUNK)
-            errors = differs.sum(2)
-            first = np.argmax(errors <= allowed, axis=1)
-            chunk, left_out = slots[slot[left]].T
-            mine = errors[np.arange(len(left)), first]
-            lead = (chunk == first) & ((left_out < 1) | (mine == 1)) & (errors.sum(1) < RULED_OUT)
-            if lead.any():
-                yield pa.RecordBatch.from_arrays([pa.array(doc[left[lead]]), pa.array(doc[right[lead]])], names=["a", "b"])
+def _comparer(percent: int):
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of different components within each bucket, by their first common key only.
+
+        Pairs are left out whose parities rule out that the sets are similar enough."""
+        slots, allowed = np.array(_slots()), np.array(allowances())
+        for table in _whole_groups(batches, ["key", "cell"]):
+            key, cell, slot, doc, part, block = (table.column(c).to_numpy() for c in ("key", "cell", "slot", "doc_id", "component", "block"))
+            signed = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SYMBOLS)
+            parity = np.frombuffer(b"".join(table.column("parity").to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64)
+            size = table.column("n_shingles").to_numpy()
+            at, step = np.arange(len(key)), 0
+            while True:
+                step += 1
+                at = at[at + step < len(key)]
+                at = at[(key[at] == key[at + step]) & (cell[at] == cell[at + step])]
+                if not len(at):
+                    break
+                other = at + step
+                # a pair of blocks is compared in the cell of both, a pair within a block in its own cell
+                low, high = np.minimum(block[at], block[other]), np.maximum(block[at], block[other])
+                use = (part[at] != part[other]) & (cell[at] == (high * (high + 1) // 2 + low))
+                left, right = at[use], other[use]
+                apart = np.bitwise_count(parity[left] ^ parity[right]).sum(1, dtype=np.int64)
+                near = apart * (100 + percent) <= (size[left] + size[right]) * (100 - percent)
+                left, right = left[near], right[near]
+                if not len(left):
+                    continue
+                differs = (signed[left] != signed[right]).reshape(len(left), -1, CHUNK)
+                errors = differs.sum(2)
+                first = np.argmax(errors <= allowed, axis=1)
+                chunk, left_out = slots[slot[left]].T
+                mine = errors[np.arange(len(left)), first]
+                lead = (chunk == first) & ((left_out < 1) | (mine == 1)) & (errors.sum(1) < RULED_OUT)
+                if lead.any():
+                    yield pa.RecordBatch.from_arrays([pa.array(doc[left[lead]]), pa.array(doc[right[lead]])], names=["a", "b"])
+    return compared
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -212,7 +238,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, min_percent: int = MIN
     digest = ["digest_a", "digest_b"]
     classes = linkable.groupBy(*digest).agg(F.min("doc_id").alias("class_id"))
     leaders = (linkable.join(classes, digest).filter("doc_id = class_id")
-               .select("doc_id", "signature", "keys").dropDuplicates(["doc_id"]))
+               .select("doc_id", "n_shingles", "signature", "parity", "keys").dropDuplicates(["doc_id"]))
     leaders.write.parquet(f"{folder}/leaders")
     leaders = spark.read.parquet(f"{folder}/leaders")
 
@@ -234,14 +260,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, min_percent: int = MIN
               .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("key")
     count = F.ceil(F.col("members") / BUCKET_BLOCK)
-    cells = (placed.join(mixed, "key").join(leaders.select("doc_id", "signature"), "doc_id")
+    cells = (placed.join(mixed, "key").join(leaders.select("doc_id", "n_shingles", "signature", "parity"), "doc_id")
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), count))
              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
              .withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with"))
              .withColumn("cell", F.expr("high * (high + 1) div 2 + low"))
-             .select("key", "cell", "slot", "doc_id", "component", "block", "signature"))
+             .select("key", "cell", "slot", "doc_id", "component", "block", "n_shingles", "signature", "parity"))
     rest = (cells.repartition("key", "cell").sortWithinPartitions("key", "cell", "doc_id")
-            .mapInArrow(_compared, "a long, b long"))
+            .mapInArrow(_comparer(min_percent), "a long, b long"))
     _confirmed(rest.distinct(), sets, min_percent).write.parquet(f"{folder}/links-rest")
     links = first.union(spark.read.parquet(f"{folder}/links-rest"))
 

@@ -85,3 +85,13 @@ def test_every_pair_within_the_distance_shares_a_key():
 @pytest.mark.parametrize("distance", [23, 29, 40])
 def test_allowances_add_up_to_the_distance(distance):
     assert sum(a + 1 for a in nd.allowances(distance=distance)) == distance + 1
+
+
+def test_parities_never_overstate_how_far_two_sets_differ():
+    numbers = np.random.default_rng(5)
+    for size, changed in [(1, 1), (40, 3), (150, 60), (5000, 900)]:
+        one = numbers.integers(0, 1 << 63, size, dtype=np.uint64)
+        other = np.concatenate([one[changed:], numbers.integers(0, 1 << 63, changed, dtype=np.uint64)])
+        bits = nd.parities(np.concatenate([one, other]), np.array([0, size, size, 2 * size]))
+        assert not bits[1].any()
+        assert np.bitwise_count(bits[0] ^ bits[2]).sum() <= len(set(one.tolist()) ^ set(other.tolist()))
