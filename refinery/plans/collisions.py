@@ -12,7 +12,7 @@ from refinery.operators.keys import assign_keys
 from refinery.operators.quality import Check, error_array, exploded_errors, length_checks, one_of, parses
 from refinery.operators.versions import latest_versions, repeated_keys
 from refinery.session import materialize, workspace
-from refinery.sources.tables import read_declared, write_table
+from refinery.sources.tables import read_declared, read_table, write_table
 
 KEY = "case_id"
 # Newest version first: the latest update, then the latest load, then the most injured.
@@ -258,6 +258,62 @@ SELECT table_name, child_id, collision_id FROM stored_collision_children c
 WHERE collision_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stored_collisions p WHERE p.collision_id = c.collision_id)
 """
 
+STORED_CHILDREN = ("Location", "Weather", "RoadCondition", "InvolvedParties", "Violations", "InjuryDetails", "Metadata")
+SEVERAL_PER_COLLISION = ("InvolvedParties", "Violations")
+
+
+def repair_stored_children(parent: DataFrame, child: DataFrame, path: str) -> DataFrame:
+    """Write the child rows that the declared keys allow to ``path`` and report on each child table.
+
+    Rows of a missing collision go first, then all but the smallest ``child_id`` of a collision
+    where a table holds one row for each. The stored tables themselves stay untouched, so an
+    interrupted repair is simply run again. Rows of other tables are written as they are.
+    """
+    rows = child.filter(F.col("table_name").isin(*STORED_CHILDREN)).select("table_name", "child_id", "collision_id")
+    single = ~F.col("table_name").isin(*SEVERAL_PER_COLLISION)
+    known = parent.select("collision_id", F.lit(True).alias("known")).distinct()
+    rows = rows.join(known, "collision_id", "left").withColumn("orphan", F.col("collision_id").isNotNull() & F.col("known").isNull())
+    # grouping folds the many rows without a collision before the shuffle, and child_id has no hot value
+    first = (rows.filter(~F.col("orphan") & single).groupBy("table_name", "collision_id")
+             .agg(F.min("child_id").alias("child_id")).select("child_id", F.lit(True).alias("first")))
+    marked = materialize(rows.join(first, "child_id", "left").select(
+        "table_name", "child_id", "collision_id", "orphan", (~F.col("orphan") & single & F.col("first").isNull()).alias("repeated")))
+
+    write_table(child.join(marked.filter("orphan or repeated").select("child_id"), "child_id", "left_anti").select(child.columns), path)
+
+    kept = ~F.col("orphan") & ~F.col("repeated")
+    counts = marked.groupBy("table_name").agg(
+        F.count("*").alias("rows_before"), F.count_if("orphan").alias("orphan_rows"), F.count_if("repeated").alias("repeated_rows"),
+        F.count_if(kept).alias("rows_after"), F.count_distinct(F.when(kept, F.col("collision_id"))).alias("present"))
+    names = child.sparkSession.createDataFrame([(n,) for n in STORED_CHILDREN], "table_name string")
+    return names.join(counts, "table_name", "left").na.fill(0).select(
+        "table_name", "rows_before", "orphan_rows", "repeated_rows", "rows_after",
+        (F.lit(parent.count()).cast("long") - F.col("present")).alias("missing_collisions"))
+
+
+def repair_collision_store(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the stored collision schema back to its declared keys and report what each child
+    table lost and which collisions it lacks."""
+    return repair_stored_children(read_table(spark, root, "stored_collisions"), read_table(spark, root, "stored_collision_children"),
+                                  f"{workspace(spark, 'collision-repair')}/stored_collision_children.parquet")
+
+
+REPAIR_COLLISION_STORE_SQL = """
+WITH names AS (SELECT unnest(['Location', 'Weather', 'RoadCondition', 'InvolvedParties', 'Violations', 'InjuryDetails', 'Metadata']) AS table_name),
+marked AS (
+  SELECT *, collision_id IS NOT NULL AND collision_id NOT IN (SELECT collision_id FROM stored_collisions) AS orphan
+  FROM stored_collision_children),
+ranked AS (
+  SELECT *, NOT orphan AND table_name NOT IN ('InvolvedParties', 'Violations')
+            AND row_number() OVER (PARTITION BY table_name, orphan, collision_id ORDER BY child_id) > 1 AS repeated
+  FROM marked)
+SELECT n.table_name, count(r.child_id) AS rows_before, count(*) FILTER (r.orphan) AS orphan_rows,
+       count(*) FILTER (r.repeated) AS repeated_rows, count(*) FILTER (NOT r.orphan AND NOT r.repeated) AS rows_after,
+       (SELECT count(*) FROM stored_collisions p WHERE NOT EXISTS (
+          SELECT 1 FROM ranked k WHERE k.table_name = n.table_name AND k.collision_id = p.collision_id AND NOT k.repeated)) AS missing_collisions
+FROM names n LEFT JOIN ranked r ON r.table_name = n.table_name GROUP BY n.table_name
+"""
+
 COLLISION_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     [f"SELECT case_id, 'collision_datetime' AS column_name, 'type' AS rule, "
      f"'value does not convert to the declared type' AS error_message, collision_datetime AS value FROM cur "

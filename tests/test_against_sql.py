@@ -72,6 +72,7 @@ CASES = [
     (errors.error_message_catalog, errors.ERROR_MESSAGE_CATALOG_SQL, None),
     (errors.run_error_summary, errors.RUN_ERROR_SUMMARY_SQL, None),
     (collisions.collision_foreign_key_check, collisions.COLLISION_FOREIGN_KEY_CHECK_SQL, None),
+    (collisions.repair_collision_store, collisions.REPAIR_COLLISION_STORE_SQL, None),
     (profiling.column_blank_profile, profiling.COLUMN_BLANK_PROFILE_SQL, None),
     (profiling.distinct_row_counts, profiling.DISTINCT_ROW_COUNTS_SQL, None),
 ]

@@ -108,3 +108,23 @@ def test_conform_casts_and_flags_values_that_do_not_convert(spark):
     assert dict(cast.dtypes) == {"id": "bigint", "STREET_NUM": "int", "DAY": "date"}
     got = sorted((r.id, r.column_name, r.value) for r in violations(df, ["id"], checks).collect())
     assert got == [(2, "street_num", "1200A"), (3, "day", "bad")]
+
+
+def test_repaired_collision_children_need_no_second_repair(spark, tmp_path):
+    from refinery.plans.collisions import repair_stored_children
+
+    parent = spark.createDataFrame([(1,), (2,)], "collision_id long")
+    child = spark.createDataFrame(
+        [("Weather", 10, 1), ("Weather", 11, 1), ("Weather", 12, 9), ("Weather", 13, None), ("Weather", 14, None),
+         ("Violations", 15, 1), ("Violations", 16, 1), ("Violations", 17, 9), ("Elsewhere", 18, 9)],
+        "table_name string, child_id long, collision_id long")
+    first = {r[0]: tuple(r)[1:] for r in repair_stored_children(parent, child, f"{tmp_path}/once").collect()}
+    assert len(first) == 7
+    assert first["Weather"] == (5, 1, 2, 2, 1)
+    assert first["Violations"] == (3, 1, 0, 2, 1)
+    assert first["Location"] == (0, 0, 0, 0, 2)
+
+    left = spark.read.parquet(f"{tmp_path}/once")
+    assert sorted(r.child_id for r in left.collect()) == [10, 13, 15, 16, 18]
+    again = repair_stored_children(parent, left, f"{tmp_path}/twice").collect()
+    assert all(r.orphan_rows == r.repeated_rows == 0 for r in again)
