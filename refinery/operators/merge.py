@@ -14,9 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from refinery.operators.versions import latest_versions
+from refinery.sources.tables import read_or_empty
 
 LOG_SCHEMA = "version BIGINT, bucket INT, tag STRING"
 # Folder (partition) names; chosen so they do not collide with the table's own columns.
@@ -37,10 +37,7 @@ class VersionedTable:
         return f"{self.path}/_log"
 
     def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return read_or_empty(self.spark, self.log_path, LOG_SCHEMA)
 
     def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")

@@ -21,7 +21,7 @@ from refinery.operators.keys import assign_keys, max_key
 from refinery.session import workspace
 from refinery.sources import schemas
 from refinery.sources.files import total_bytes
-from refinery.sources.tables import read_declared, read_table, table_path
+from refinery.sources.tables import read_declared, read_or_empty, read_table, table_path
 
 STORE_TABLES = {
     "file_categories": (schemas.FILE_CATEGORIES, "File_Category_Id"),
@@ -53,13 +53,8 @@ class AuditStore:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        from pyspark.errors import AnalysisException
-
         ddl, _ = STORE_TABLES[name]
-        try:
-            appended = self.spark.read.schema(ddl).parquet(self.path(name))
-        except AnalysisException:
-            appended = self.spark.createDataFrame([], ddl)
+        appended = read_or_empty(self.spark, self.path(name), ddl)
         if self.seed_root and name in SEEDED_TABLES:
             seed = read_declared(self.spark, self.seed_root, name)
             if name == "run_log":

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from refinery.operators.dimensions import smallest_id_per_name, upsert_dimension
 from refinery.operators.keys import assign_keys, max_key
 from refinery.sources import schemas
-from refinery.sources.tables import read_declared, table_path
+from refinery.sources.tables import read_declared, read_or_empty, table_path
 
 CATEGORY_ROWS = schemas.FILE_CATEGORIES + ", batch_id BIGINT"
 FILE_ROWS = "Arrival_Id BIGINT, File_Id BIGINT, File_Category_Id BIGINT, File_Name STRING, batch_id BIGINT"
@@ -30,10 +29,7 @@ class StreamRegistry:
         self.seed_root = seed_root
 
     def _batches(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, f"{self.path}/{name}", schema)
 
     def categories(self, before: int | None = None) -> DataFrame:
         rows = self._batches("categories", CATEGORY_ROWS)

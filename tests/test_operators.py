@@ -128,3 +128,15 @@ def test_repaired_collision_children_need_no_second_repair(spark, tmp_path):
     assert sorted(r.child_id for r in left.collect()) == [10, 13, 15, 16, 18]
     again = repair_stored_children(parent, left, f"{tmp_path}/twice").collect()
     assert all(r.orphan_rows == r.repeated_rows == 0 for r in again)
+
+
+def test_only_a_missing_folder_counts_as_an_empty_table(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from refinery.sources.tables import read_or_empty
+
+    assert read_or_empty(spark, f"{tmp_path}/none", "a long").count() == 0
+    spark.range(3).write.parquet(f"{tmp_path}/some")
+    with pytest.raises(AnalysisException):
+        read_or_empty(spark, f"{tmp_path}/some", "a long, a long")
