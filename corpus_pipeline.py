@@ -14,6 +14,10 @@ from refinery.llm.queries import table, vocabulary
 from refinery.session import workspace
 
 
+MIN_SIMILARITY_PERCENT = 80
+"""Documents at least this much alike are copies of each other here; one of them is enough to train on."""
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     return quality_rules.keep_good_documents(docs)
@@ -21,7 +25,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near-copies."""
-    return near_duplicates.drop_near_duplicates(spark, docs)
+    return near_duplicates.drop_near_duplicates(spark, docs, min_percent=MIN_SIMILARITY_PERCENT)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ CHUNK = 5
 MAX_DISTANCE = 29
 RULED_OUT = 48
 """Signatures further apart than this are not compared in full. Two sets of similarity 0.85 differ
-in 18 of 120 symbols on average; 48 or more happen less than once in 10**11 such pairs."""
+in 18 of 120 symbols on average; 48 or more happen less than once in 10**10 such pairs, and less than
+once in 10**6 pairs of similarity 0.80."""
 PARITY_BITS = 1024
 """Bits that tell how many of a set's shingles fall on them, even or odd. Every shingle that only one
 of two sets has changes one bit, so the sets differ in at least as many shingles as in bits."""
