@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +38,13 @@ def _byte_of_symbol() -> dict[str, int]:
 
 @lru_cache(maxsize=1)
 def load_tokenizer(vocabulary: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a ``tokenizers`` JSON file; strings of special tokens are plain text."""
+    """The byte-level BPE of a ``tokenizers`` JSON file; the string of an added token is one id."""
     with open(vocabulary, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"] if token["special"]}
+    added = {token["content"]: token["id"] for token in content["added_tokens"]}
     of = _byte_of_symbol()
-    ranks = {bytes(of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 class OpenSequences:
@@ -91,7 +91,7 @@ class OpenSequences:
 
 def _packer(vocabulary: str, length: int, end_id: int, open_sequences: int):
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(vocabulary).encode_ordinary
+        encode = partial(load_tokenizer(vocabulary).encode, allowed_special="all")
         held = OpenSequences(length, open_sequences, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):

@@ -48,7 +48,9 @@ def test_license_phrases_and_edited_wordings(spark):
 
 
 def test_packed_pieces_hold_the_ids_of_the_tokenizer(spark):
-    texts = [*TEXTS, prose(9, 3000)]
+    # made-up texts that hold the string of the vocabulary's added token
+    marked = ["a<|endoftext|>b", "<|endoftext|>", "x  <|endoftext|> \n y<|endoftext|><|endoftext|>", "<|endoftext| >", prose(8, 1500) + "<|endoftext|>" + prose(7, 50)]
+    texts = [*TEXTS, prose(9, 3000), *marked]
     tokenizer = Tokenizer.from_file(vocabulary())
     ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_OF_DOCUMENT] for t in texts]
     found, filled = {}, {}
