@@ -11,7 +11,7 @@ from refinery.functions.columns import drop_columns, recode
 from refinery.operators.keys import assign_keys, max_key
 from refinery.operators.quality import (Check, column_error_table, int32_text, length_checks, required, violations,
                                         with_errors)
-from refinery.session import materialize, workspace
+from refinery.session import workspace
 from refinery.sources import schemas
 from refinery.sources.tables import read_declared, read_table, write_table
 
@@ -169,31 +169,28 @@ def off_street_parking_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_parking_schema(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Validate the export, write the four parent tables and then the meter table; returns the
-    meter table as written.
+    """Validate the export as a recorded quarantine run, write the four parent tables and then the
+    meter table; returns the meter table as written.
 
-    The valid meters are materialized once, so the five writes share one validation pass.
+    The valid meters are written once, and the five tables are made from them.
     """
-    import datetime as dt
+    from refinery.plans.audit import AuditStore
+    from refinery.plans.quarantine import quarantine_run
 
-    from refinery.plans.audit import AuditStore, record_job_run
-
-    start = dt.datetime.now()
     out = out_root or workspace(spark, "parking-schema")
+
+    def load(valid: DataFrame) -> None:
+        write_table(district_table(valid), f"{out}/Parking_Management_District")
+        write_table(space_table(valid), f"{out}/Parking_Space")
+        write_table(street_table(valid), f"{out}/Street")
+        write_table(off_street_table(valid), f"{out}/Off_Street_Parking")
+        write_table(meter_table(valid), f"{out}/Parking_Meter")
+
     raw = read_meters(spark, root)
-    valid = materialize(valid_meters(raw))
-    write_table(meter_violations(raw), f"{out}/quarantine")
-    write_table(district_table(valid), f"{out}/Parking_Management_District")
-    write_table(space_table(valid), f"{out}/Parking_Space")
-    write_table(street_table(valid), f"{out}/Street")
-    write_table(off_street_table(valid), f"{out}/Off_Street_Parking")
-    write_table(meter_table(valid), f"{out}/Parking_Meter")
-    loaded = spark.read.parquet(f"{out}/Parking_Meter")
-    rejected = spark.read.parquet(f"{out}/quarantine")
+    checked = with_errors(raw, meter_checks(raw)).dropDuplicates([KEY])
     store = AuditStore.create(spark, f"{out}/audit", seed_root=root)
-    record_job_run(store, root, "parking_meters", "SanFrancisco", start, raw.count(), loaded.count(),
-                   rejected.select(KEY).distinct().count(), rejected.select("error_message").distinct().count())
-    return loaded
+    quarantine_run(spark, store, root, "parking_meters", "SanFrancisco", KEY, checked, meter_violations(raw), out, load)
+    return spark.read.parquet(f"{out}/Parking_Meter")
 
 
 def record_error_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ run, whose record carries the error counts."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,15 @@ from refinery.sources.tables import table_path, write_table
 
 
 def quarantine_run(spark: SparkSession, store: AuditStore, source_root: str, source: str, category: str,
-                   key: str, checked: DataFrame, violations: DataFrame, out_root: str) -> DataFrame:
+                   key: str, checked: DataFrame, violations: DataFrame, out_root: str,
+                   load: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Run one quarantine and return its violation rows as written.
 
     ``checked`` holds the validated rows (one per record) with their ``__errors`` array, and
     ``violations`` one row per failed (key, column, rule). Writes, in order: valid rows to
     ``<out_root>/valid/<source>``, violations to ``<out_root>/quarantine/<source>``, new
     messages to the catalog, the record errors, the column errors, and the run record last.
+    ``load`` takes the valid rows as written to where they belong, before the run is recorded.
     """
     start = dt.datetime.now()
     run_id = store.next_id("run_log")
@@ -46,6 +49,8 @@ def quarantine_run(spark: SparkSession, store: AuditStore, source_root: str, sou
     store.append("record_errors", records.select("Record_ID", F.lit(run_id).cast("long").alias("Processing_File_Id"),
                                                  "Record_Text"))
     store.append("column_errors", link_messages(records.select("Record_ID", F.inline("__errors")), store.read("error_messages")))
+    if load:
+        load(spark.read.parquet(f"{out_root}/valid/{source}"))
 
     distinct_errors = stored.agg(F.count_distinct("error_message")).first()[0]
     rows_in, valid = checked.agg(F.count("*"), F.count_if(F.size("__errors") == 0)).first()

@@ -236,6 +236,22 @@ def test_quarantine_run_stores_errors_under_its_run(spark, sf001, source):
         assert valid.join(violations.select(key).distinct(), key, "left_semi").count() == 0
 
 
+def test_parking_load_stores_rejected_meters_under_its_run(spark, sf001):
+    from refinery.plans import parking
+
+    out = _scratch()
+    meters = parking.load_parking_schema(spark, sf001, out)
+    store = AuditStore.create(spark, f"{out}/audit", seed_root=sf001)
+    run = store.read("run_log").orderBy(F.desc("Processing_File_Id")).first()
+    violations = parking.meter_violations(parking.read_meters(spark, sf001))
+    rejected = {r.OBJECTID for r in violations.select("OBJECTID").distinct().collect()}
+    records = store.read("record_errors").collect()
+    assert rejected and {json.loads(bytes(r.Record_Text))["OBJECTID"] for r in records} == rejected
+    assert {r.Processing_File_Id for r in records} == {run.Processing_File_Id}
+    assert store.read("column_errors").join(store.read("record_errors"), "Record_ID").count() == violations.count()
+    assert (run.Count_Of_Error_Records, run.Count_Of_Processed_Records) == (len(rejected), meters.count())
+
+
 def test_stream_registration_resumes_after_restart(spark, sf001):
     from refinery.streaming.registration import StreamRegistry, start_registration
     from refinery.streaming.upsert import stream_files
