@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from refinery.llm import decontamination, license_scan, near_duplicates, packing, quality_rules, repeated_text, sharding, toxicity, web_archive
+from refinery.llm import decontamination, license_scan, near_duplicates, nearest, packing, quality_rules, repeated_text, sharding, toxicity, web_archive, whitening
 from refinery.session import workspace
 
 SHARDS = 40
@@ -67,3 +68,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def license_wordings(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and wordings in every document."""
     return license_scan.license_report(spark, table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(spark, table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest.nearest_neighbours(spark, table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
