@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from refinery.llm.vectors import Best, first_of_each, leading, matrix, search_in_blocks, slices, usable_vectors
 
 NEIGHBOURS = 20
-PROJECTIONS = 64
-FOUND_SHARE = 0.97
-WINDOW = 1.1
+PROJECTIONS = 48
+FOUND_SHARE = 0.95
+WINDOW = 0.8
 """Half width of a window, as a share of the distance that it is meant for."""
 FIRST_DISTANCE, WIDENING = 0.25, 1.4
 """Distances are those of vectors scaled to length 1; 2 is the largest."""
