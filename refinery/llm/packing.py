@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
@@ -47,6 +48,24 @@ def load_tokenizer(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+def encoder(vocabulary: str):
+    """A function from a text to its ids."""
+    fast = load_tokenizer(vocabulary)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:  # its split pattern can't take very long white space
+            return _plain_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+    return encode
+
+
+@lru_cache(maxsize=1)
+def _plain_tokenizer(vocabulary: str) -> Tokenizer:
+    """The same vocabulary in ``tokenizers``, which is slower but takes every text."""
+    return Tokenizer.from_file(vocabulary)
+
+
 class OpenSequences:
     """Best-fit placement into at most ``limit`` open sequences of ``length`` tokens."""
 
@@ -91,7 +110,7 @@ class OpenSequences:
 
 def _packer(vocabulary: str, length: int, end_id: int, open_sequences: int):
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(load_tokenizer(vocabulary).encode, allowed_special="all")
+        encode = encoder(vocabulary)
         held = OpenSequences(length, open_sequences, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):

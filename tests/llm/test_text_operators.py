@@ -67,6 +67,20 @@ def test_packed_pieces_hold_the_ids_of_the_tokenizer(spark):
         assert end <= 1024
 
 
+def test_very_long_white_space_is_packed(spark):
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000]
+    tokenizer = Tokenizer.from_file(vocabulary())
+    found = {}
+    for r in packing.pack_documents(documents(spark, texts), vocabulary()).orderBy("doc_id", "piece").collect():
+        found.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, packing.END_OF_DOCUMENT] for i, t in enumerate(texts)}
+
+
+def test_few_more_sequences_than_their_tokens_need(spark):
+    rows = packing.pack_documents(documents(spark, [prose(i, 20 + 37 * i % 700) for i in range(400)]).coalesce(1), vocabulary()).collect()
+    assert len({r.sequence_id for r in rows}) <= 1.03 * sum(r.length for r in rows) / 1024 + 1
+
+
 def test_best_fit_closes_the_fullest_first():
     held = packing.OpenSequences(10, 2)
     assert [held.place(n) for n in (6, 7, 3, 5, 4, 5)] == [(0, 0), (1, 0), (1, 7), (2, 0), (0, 6), (2, 5)]
