@@ -20,23 +20,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm import text_arrays
 from refinery.llm.components import connected_components
+from refinery.operators.keys import assign_keys
 from refinery.session import workspace
 
+_ROW = "__document_row"
+
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 85
 
 SYMBOLS = 120
 CHUNK = 5
 MAX_DISTANCE = 29
-RULED_OUT = 48
-"""Signatures further apart than this are not compared in full. Two sets of similarity 0.85 differ
-in 18 of 120 symbols on average; 48 or more happen less than once in 10**10 such pairs, and less than
-once in 10**6 pairs of similarity 0.80."""
 PARITY_BITS = 1024
 """Bits that tell how many of a set's shingles fall on them, even or odd. Every shingle that only one
 of two sets has changes one bit, so the sets differ in at least as many shingles as in bits."""
@@ -169,6 +168,24 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[
         yield pa.Table.from_batches(held)
 
 
+def _bits(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64)
+
+
+def _possible(parity: np.ndarray, other: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sets may be similar enough, by their parities and the sum of their sizes."""
+    apart = np.bitwise_count(parity ^ other).sum(1, dtype=np.int64)
+    return apart * (100 + percent) <= sizes * (100 - percent)
+
+
+def _pair_filter(percent: int):
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = _possible(_bits(batch.column("parity_a")), _bits(batch.column("parity_b")), batch.column("sizes").to_numpy(), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+    return possible
+
+
 def _comparer(percent: int):
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs of different components within each bucket, by their first common key only.
@@ -178,7 +195,7 @@ def _comparer(percent: int):
         for table in _whole_groups(batches, ["key", "cell"]):
             key, cell, slot, doc, part, block = (table.column(c).to_numpy() for c in ("key", "cell", "slot", "doc_id", "component", "block"))
             signed = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SYMBOLS)
-            parity = np.frombuffer(b"".join(table.column("parity").to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64)
+            parity = _bits(table.column("parity"))
             size = table.column("n_shingles").to_numpy()
             at, step = np.arange(len(key)), 0
             while True:
@@ -192,8 +209,7 @@ def _comparer(percent: int):
                 low, high = np.minimum(block[at], block[other]), np.maximum(block[at], block[other])
                 use = (part[at] != part[other]) & (cell[at] == (high * (high + 1) // 2 + low))
                 left, right = at[use], other[use]
-                apart = np.bitwise_count(parity[left] ^ parity[right]).sum(1, dtype=np.int64)
-                near = apart * (100 + percent) <= (size[left] + size[right]) * (100 - percent)
+                near = _possible(parity[left], parity[right], size[left] + size[right], percent)
                 left, right = left[near], right[near]
                 if not len(left):
                     continue
@@ -202,7 +218,7 @@ def _comparer(percent: int):
                 first = np.argmax(errors <= allowed, axis=1)
                 chunk, left_out = slots[slot[left]].T
                 mine = errors[np.arange(len(left)), first]
-                lead = (chunk == first) & ((left_out < 1) | (mine == 1)) & (errors.sum(1) < RULED_OUT)
+                lead = (chunk == first) & ((left_out < 1) | (mine == 1))
                 if lead.any():
                     yield pa.RecordBatch.from_arrays([pa.array(doc[left[lead]]), pa.array(doc[right[lead]])], names=["a", "b"])
     return compared
@@ -217,6 +233,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(F.col("common") * 100 >= (F.size("set_a") + F.size("set_b") - F.col("common")) * percent).select("a", "b"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame | None:
+    """``docs`` with its rows numbered by doc_id and then text, if some doc_id occurs more than once."""
+    repeated = docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1")
+    return None if repeated.isEmpty() else assign_keys(docs, ["doc_id", "text"], _ROW)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT,
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Return doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
@@ -226,10 +248,26 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, min_percent: int = MIN
     its smallest id is kept.
 
     Null, empty and blank texts have no shingles and stay alone. Texts shorter than a shingle
-    count as one shingle. Rows that share an id are one document with a component in common. Rows
-    without an id are never linked: their component is null and they are kept. Other columns are
-    ignored; an empty table gives an empty result.
+    count as one shingle. Rows that share an id count as documents of their own, of which one is
+    kept of each component. Rows without an id are never linked: their component is null and they are
+    kept. Other columns are ignored; an empty table gives an empty result.
     """
+    rows = _numbered(docs.select("doc_id", "text"))
+    if rows is None:
+        return _groups(spark, docs, min_percent, shingle_words)
+    found = _groups(spark, rows.select(_row_id(), "text"), min_percent, shingle_words)
+    ids = rows.filter("doc_id is not null").select(F.col(_ROW).alias("row"), F.col("doc_id").cast("long").alias("id"))
+    named = (found.join(ids.select(F.col("row").alias("doc_id"), F.col("id").alias("own")), "doc_id", "left")
+             .join(ids.select(F.col("row").alias("component_id"), F.col("id").alias("component")), "component_id", "left"))
+    return named.select(F.col("own").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def _row_id() -> Column:
+    return F.when(F.col("doc_id").isNotNull(), F.col(_ROW)).alias("doc_id")
+
+
+def _groups(spark: SparkSession, docs: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
+    """``near_duplicates`` of documents whose ids occur once."""
     folder = workspace(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts.mapInArrow(_signer(shingle_words), _SIGNED).write.parquet(f"{folder}/signed")
@@ -239,7 +277,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, min_percent: int = MIN
     digest = ["digest_a", "digest_b"]
     classes = linkable.groupBy(*digest).agg(F.min("doc_id").alias("class_id"))
     leaders = (linkable.join(classes, digest).filter("doc_id = class_id")
-               .select("doc_id", "n_shingles", "signature", "parity", "keys").dropDuplicates(["doc_id"]))
+               .select("doc_id", "n_shingles", "signature", "parity", "keys"))
     leaders.write.parquet(f"{folder}/leaders")
     leaders = spark.read.parquet(f"{folder}/leaders")
 
@@ -252,8 +290,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, min_percent: int = MIN
     texts.join(wanted, "doc_id", "left_semi").mapInArrow(_set_reader(shingle_words), "doc_id long, shingles array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    rows = buckets.filter("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    _confirmed(rows, sets, min_percent).write.parquet(f"{folder}/links-first")
+    pairs = buckets.filter("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(leaders.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"), F.col("parity").alias(f"parity_{side}")), side)
+    pairs = pairs.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "parity_a", "parity_b")
+    _confirmed(pairs.mapInArrow(_pair_filter(min_percent), "a long, b long"), sets, min_percent).write.parquet(f"{folder}/links-first")
     first = spark.read.parquet(f"{folder}/links-first")
     parts = connected_components(first)
 
@@ -283,6 +324,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, min_percent: int = MIN
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
-    """The rows of ``docs`` whose document is kept; rows without an id stay."""
-    dropped = near_duplicates(spark, docs, min_percent).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that are kept, one of each group of near-copies; rows without an id stay."""
+    rows, key = _numbered(docs), _ROW
+    if rows is None:
+        rows, key, texts = docs, "doc_id", docs
+    else:
+        texts = rows.select(_row_id(), "text")
+    dropped = _groups(spark, texts, min_percent, SHINGLE_WORDS).filter(~F.col("kept")).select(F.col("doc_id").alias(key))
+    return rows.join(dropped, key, "left_anti").select(docs.columns)

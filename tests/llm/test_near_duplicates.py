@@ -72,6 +72,19 @@ def test_empty_table_missing_ids_and_repeated_ids(spark):
     assert rows == [(-1, None, True), (4, 4, True), (4, 4, True), (9, 4, False)]
 
 
+def test_repeated_ids_lose_no_text_and_no_link(spark):
+    a, c = prose(1, 60), prose(2, 60)
+    df = spark.createDataFrame([(2, a, 1), (4, a, 2), (4, c, 3), (9, c, 4), (None, c, 5)], "doc_id long, text string, component_id int")
+    kept = nd.drop_near_duplicates(spark, df)
+    assert kept.columns == df.columns and sorted(r.component_id for r in kept.collect()) == [1, 3, 5]
+    # both texts of document 1 lead a group, and each has a near-copy
+    near = {i: edited(text, i, 1) for i, text in ((7, prose(3, 300)), (8, prose(4, 300)))}
+    df = spark.createDataFrame([(1, prose(3, 300)), (1, prose(4, 300)), *near.items()], "doc_id long, text string")
+    rows = sorted((r.doc_id, r.component_id, r.kept) for r in nd.near_duplicates(spark, df).collect())
+    assert rows == [(1, 1, True), (1, 1, True), (7, 1, False), (8, 1, False)]
+    assert nd.drop_near_duplicates(spark, df).count() == 2
+
+
 def test_every_pair_within_the_distance_shares_a_key():
     pick = np.random.default_rng(1)
     one = pick.integers(0, 256, (500, nd.SYMBOLS), dtype=np.uint8)
