@@ -123,3 +123,33 @@ def test_benchmark_items_are_found_copied_and_edited(spark):
     found = decontamination.contaminated(spark, docs, benchmark).collect()
     assert {r.doc_id: r.item_id for r in found} == leaks and len(found) == len(leaks)
     assert decontamination.drop_contaminated(spark, docs, benchmark).count() == len(texts) - len(leaks)
+
+
+def plain_alignment(text: list, item: list) -> float:
+    rows = [[0] * (len(item) + 1) for _ in range(len(text) + 1)]
+    for i, word in enumerate(text, 1):
+        for k, other in enumerate(item, 1):
+            rows[i][k] = max(0, rows[i - 1][k - 1] + (2 if word == other else -1), rows[i - 1][k] - 1, rows[i][k - 1] - 1)
+    return max(map(max, rows)) / (2 * len(item))
+
+
+def test_scores_equal_those_of_a_plain_alignment(spark):
+    item = prose(70, 400).replace("\n", " ")
+    words = item.split()
+    part = [(0, 400), (100, 300), (300, 340), (0, 200)]
+    texts = [" ".join([prose(80, 30), edited(" ".join(words[a:b]), i, 20 * (i == 0)), prose(81, 900)]) for i, (a, b) in enumerate(part)]
+    # an added passage in the middle of the copy
+    texts.append(" ".join(words[:250] + prose(82, 40).split() + words[250:]))
+    found = decontamination.contaminated(spark, documents(spark, texts), spark.createDataFrame([(5, item)], "item_id long, text string"), min_score=0.01)
+    scores = {r.doc_id: r.score for r in found.collect()}
+    plain = [plain_alignment(re.findall(r"[a-z0-9]+", t), re.findall(r"[a-z0-9]+", item)) for t in texts]
+    np.testing.assert_allclose([scores[i] for i in range(len(texts))], plain)
+    assert scores[2] < 0.15 and abs(scores[1] - 0.5) < 0.02
+
+
+def test_phrases_that_all_documents_use_join_no_item(spark):
+    phrase = "in the end of the day it is what it is"
+    docs = documents(spark, [f"{prose(i, 40)} {phrase} {prose(100 + i, 40)}" for i in range(200)])
+    items = [prose(300, 20) + " " + phrase + " " + prose(301, 20), phrase]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    assert {r.item_id for r in decontamination.contaminated(spark, docs, benchmark).collect()} == {1}
