@@ -47,6 +47,30 @@ def test_license_phrases_and_edited_wordings(spark):
     assert rows[len(texts) - 1].labels == "apache-2.0"
 
 
+def test_license_wordings_equal_a_plain_search(spark):
+    wording = "permission is granted to copy and change this text as long as this notice is kept with every copy"
+    words = wording.split()
+    texts = [wording, " ".join(words[:9] + ["freely"] + words[9:]), " ".join(words[:6] + words[8:]), " ".join(words[10:] + words[:10]), " ".join(words[:5] * 4),
+             " ".join(edited(wording, 3, 9).split()), f"{prose(1, 30)} {wording} {prose(2, 9)}"]
+    found = license_scan.scan_licenses(spark, documents(spark, texts), {}, {wording: "own"}, min_covered=0.01).groupBy("doc_id").agg({"covered": "max"})
+    covered = {r[0]: r[1] for r in found.collect()}
+    runs = list(zip(words, words[1:]))
+    for i in (0, 1, 2, 6):
+        own = re.findall(r"[a-z0-9]+", texts[i].lower())
+        # most runs of the wording that follow each other in the text
+        best = [0] * (len(runs) + 1)
+        for pair in zip(own, own[1:]):
+            new = best[:]
+            for k, run in enumerate(runs):
+                new[k + 1] = max(new[k], best[k] + (pair == run), best[k + 1])
+            best = new
+        first, last = own.index("permission"), len(own) - 2 if i < 6 else own.index("permission") + len(runs) - 1
+        assert covered[i] == best[-1] / max(len(runs), last - first + 1)
+    assert covered[3] < 0.6 and covered.get(4, 0) < 0.4
+    twice = license_scan.license_report(spark, documents(spark, ["released under the released under the"])).first()
+    assert twice.labels == "" and twice.score == 0
+
+
 def test_packed_pieces_hold_the_ids_of_the_tokenizer(spark):
     # made-up texts that hold the string of the vocabulary's added token
     marked = ["a<|endoftext|>b", "<|endoftext|>", "x  <|endoftext|> \n y<|endoftext|><|endoftext|>", "<|endoftext| >", prose(8, 1500) + "<|endoftext|>" + prose(7, 50)]
