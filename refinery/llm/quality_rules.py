@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 WORD_GAP = r"[\x20\x09-\x0D]+"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
+LATIN_LETTERS = r"[A-Za-z]"
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = [
@@ -62,7 +63,8 @@ def _bound(value: Column, use) -> Column:
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add all counts and ratios of the column ``text``, in columns that begin with quality_.
 
-    Null, empty and blank texts have zero counts and ratios. The steps are columns of their own,
+    Null, empty and blank texts have zero counts and ratios. The ratio of stop words is null for texts that
+    are mostly in another script than the languages with a list, so that no rule judges them by it. The steps are columns of their own,
     not fields of a struct, since Spark would copy those into each place that uses them.
     """
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
@@ -84,10 +86,12 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "quality_n_dup_lines": n_lines - F.size(F.array_distinct(lines)),
         "quality_n_repeat_words": _repeat_words(words, n_words.cast("int")).cast("long"),
         "quality_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
+        # a third at least, since digits and signs are no letters of any script
+        "quality_latin": 3 * F.regexp_count(content, F.lit(LATIN_LETTERS)) >= F.char_length(F.array_join(words, "")),
         "quality_bullets": lines_with(r"^\s*[-*•] "), "quality_ellipses": lines_with(r"(\.\.\.|…)\s*$")}).drop("quality_words", "quality_lines")
     return counted.withColumns({
         "quality_repeat_percent": 100 * ratio("n_repeat_words", n_words), "quality_mean_word_length": ratio("word_chars", n_words),
-        "quality_symbols_per_word": ratio("n_symbols", n_words), "quality_stop_word_ratio": ratio("stop_words", n_words),
+        "quality_symbols_per_word": ratio("n_symbols", n_words), "quality_stop_word_ratio": F.when(F.col("quality_latin"), ratio("stop_words", n_words)),
         "quality_duplicate_line_ratio": ratio("n_dup_lines", n_lines), "quality_bullet_line_ratio": ratio("bullets", n_lines),
         "quality_ellipsis_line_ratio": ratio("ellipses", n_lines)})
 
@@ -116,13 +120,15 @@ def quality_report(docs: DataFrame) -> DataFrame:
     """
     judged = measured(docs.select("doc_id", "text")).withColumn("failed_rules", failed_rules())
     counts = [F.col(f"quality_{c}").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    return judged.select("doc_id", *counts, base_failed().alias("base_failed"),
-                         (~base_failed() & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules")
+    report = F.struct("doc_id", *counts, base_failed().alias("base_failed"),
+                      (~base_failed() & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules")
+    # a later filter would be pushed below the steps and repeat them for each word; a generator stays where it is
+    return judged.select(F.explode(F.array(report)).alias("report")).select("report.*")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with the columns they have."""
     judged = measured(docs.select(F.struct("*").alias("row"), "text"))
-    # a filter would be pushed below the steps and repeat them for each word; a generator stays where it is
+    # a generator, as in the report, since a filter would be pushed below the steps
     passes = F.when(~base_failed() & (F.size(failed_rules()) == 0), F.array(F.lit(True)))
     return judged.select("row", F.explode(passes).alias("passes")).select("row.*")

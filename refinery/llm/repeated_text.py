@@ -334,9 +334,13 @@ def drop_repeated_text(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Documents without repeats are unchanged. What is left of a character cut in two goes as well,
     and so do documents of which nothing is left.
     """
-    found = remove_repeats(spark, docs, as_text=True)
-    text = F.when(F.col("n_removed") > 0, F.col("left_text")).otherwise(F.col("text"))
-    found = found.withColumn("text", text).filter("n_removed = 0 or text <> ''")
-    if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
-    return found.select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    held = docs.select("doc_id", "text", *([F.struct(*others).alias("others")] if others else []))
+    found = remove_repeats(spark, held, as_text=True)
+    changed = F.col("n_removed") > 0
+    new = {"doc_id": F.col("doc_id"), "text": F.when(changed, F.col("left_text")).otherwise(F.col("text"))}
+    for name in others:
+        new[name] = F.col("others")[name]
+    if "n_chars" in others:
+        new["n_chars"] = F.when(changed, F.char_length("left_text").cast("long")).otherwise(new["n_chars"])
+    return found.filter(~changed | (F.col("left_text") != "")).select(*(new[c].alias(c) for c in docs.columns))

@@ -63,3 +63,13 @@ def test_merged_transforms_find_all_equal_windows():
         for group, i, k in zip(*interleave.equal_windows(np.frombuffer(b"".join(strings), np.uint8), np.array([len(s) for s in strings]), width, shard)):
             got.setdefault(int(group), set()).add((int(i), int(k)))
         assert sorted(map(sorted, got.values())) == sorted(sorted(p) for p in places.values() if len(p) > 1)
+
+
+def test_columns_named_like_those_of_the_operator_stay(spark):
+    text = prose(1, 60)
+    df = spark.createDataFrame([(1, text, b"a", 77, 5), (2, text + " end", b"b", 78, 6)],
+                               "doc_id long, text string, left_bytes binary, n_removed int, n_chars int")
+    kept = repeated_text.drop_repeated_text(spark, df)
+    rows = sorted(kept.collect())
+    assert kept.columns == df.columns and [(r.doc_id, bytes(r.left_bytes), r.n_removed) for r in rows] == [(1, b"a", 77), (2, b"b", 78)]
+    assert rows[0].n_chars == 5 and rows[1].n_chars == len(rows[1].text) < 10

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import zlib
 
 import numpy as np
@@ -32,6 +33,23 @@ def test_quality_counts(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in rows.items() if r.kept}
 
 
+def test_stop_words_judge_only_scripts_with_a_list(spark):
+    words = [a + b for a in ("дом", "лес", "река", "город", "поле", "мост", "снег", "ветер") for b in ("", "а", "у", "ом", "е", "ы", "ам", "ах")]
+    rows = {r.doc_id: r for r in quality_rules.quality_report(documents(spark, [" ".join(words), prose(4, 90)])).collect()}
+    assert rows[0].kept and rows[1].failed_rules == ["stop_word_ratio"]
+
+
+def test_filtered_report_takes_no_longer_than_the_report(spark):
+    df = documents(spark, [prose(4, 20_000)])
+    quality_rules.quality_report(df).collect()
+    times = []
+    for report in (quality_rules.quality_report(df), quality_rules.quality_report(df).filter("kept")):
+        start = time.perf_counter()
+        assert len(report.collect()) == 1
+        times.append(time.perf_counter() - start)
+    assert times[1] < 3 * times[0] + 2
+
+
 def test_license_phrases_and_edited_wordings(spark):
     texts = [*ODD_TEXTS, "CC-BY! cc by", "the GNU General Public License, all rights reserved", "general public", "All Rights\nReserved " * 3,
              prose(1, 40) + " Licensed under the Apache Software License, Version 2.0."]
