@@ -109,13 +109,13 @@ def combine_date_time(date_text: str | Column, time_text: str | Column) -> Colum
 
 
 def calendar_parts(ts: str | Column) -> dict[str, Column]:
-    """Date, ``HH:mm:ss`` time, year and English weekday name of a timestamp."""
+    """Date, ``HH:mm:ss`` time, year and English weekday name of a timestamp, in no time zone."""
     t = col_of(ts)
     return {
         "date": F.to_date(t),
-        "time": F.date_format(t, "HH:mm:ss"),
+        "time": F.substring(t.cast("string"), 12, 8),
         "year": F.year(t).cast("int"),
-        "weekday": F.date_format(t, "EEEE"),
+        "weekday": F.date_format(F.to_date(t), "EEEE"),
     }
 
 

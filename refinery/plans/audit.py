@@ -9,7 +9,8 @@ are written before children, and a run record is written last, as the commit mar
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -246,6 +247,31 @@ def repeated_run_registration(spark: SparkSession, root: str) -> DataFrame:
                                        "Count_Of_Processed_Records BIGINT")
 
 
+@contextmanager
+def recorded_run(store: AuditStore, source_root: str, source: str, category: str) -> Iterator[dict]:
+    """Record what is done inside as a run over ``source``, whether it succeeds or fails.
+
+    The counts put into the yielded run are stored. A run that fails keeps its initial count only, and its
+    error is raised on.
+    """
+    counts = ("Count_Of_Processed_Records", "Count_Of_Error_Records", "Count_of_Distinct_Errors")
+    source_path = table_path(source_root, source)
+    start = _now()
+    run = {"Time_Of_Arrival": start, "Process_StartTime": start, "Input_File_Size": "0", "Initial_Count_Of_Records": 0, **dict.fromkeys(counts, 0)}
+    try:
+        run["Input_File_Size"] = str(total_bytes(store.spark, source_path))
+        yield run
+        run["status"] = "succeeded"
+    except BaseException:
+        run.update(dict.fromkeys(counts, 0), status="failed")
+        raise
+    finally:
+        run["Process_End_Time"] = _now()
+        run["File_Category_Id"] = store.category_id(category)
+        run["File_Id"] = store.register_file(source_path, run["File_Category_Id"])
+        run["Processing_File_Id"] = store.record_run(run)
+
+
 # -- registration of landed files ------------------------------------------------------------
 
 def register_landed(store: AuditStore, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -448,21 +474,6 @@ SELECT l.Arrival_Id,
 FROM landed_files l JOIN ids i ON i.File_Category_Name = l.File_Category_Name
 """
 
-
-def record_job_run(store: AuditStore, source_root: str, source: str, category: str, start: dt.datetime,
-                   rows_in: int, rows_out: int, error_records: int = 0, distinct_errors: int = 0,
-                   status: str = "succeeded") -> int:
-    """Record a finished job over ``source``: category, file, then the run row (last)."""
-    category_id = store.category_id(category)
-    source_path = table_path(source_root, source)
-    file_id = store.register_file(source_path, category_id)
-    return store.record_run({
-        "File_Id": file_id, "Time_Of_Arrival": start, "Process_StartTime": start,
-        "Process_End_Time": dt.datetime.now(), "Input_File_Size": str(total_bytes(store.spark, source_path)),
-        "Initial_Count_Of_Records": rows_in, "Count_Of_Processed_Records": rows_out,
-        "Count_Of_Error_Records": error_records, "Count_of_Distinct_Errors": distinct_errors, "status": status,
-    })
-
 REPEATED_RUN_REGISTRATION_SQL = """
 SELECT n.run_number::INTEGER AS run_number,
        (SELECT min(File_Category_Id) FROM file_categories WHERE File_Category_Name = 'SanFrancisco') AS File_Category_Id,

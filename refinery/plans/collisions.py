@@ -81,7 +81,9 @@ def loaded_collisions(feed: DataFrame) -> DataFrame:
 
 
 def collision_table(loaded: DataFrame) -> DataFrame:
-    ts = iso_datetime("collision_datetime").cast("timestamp_ntz")
+    # read as it stands, while a zoned time would move out of the hour that summer time skips
+    text = F.col("collision_datetime")
+    ts = F.when(iso_datetime(text).isNotNull(), text.try_cast("timestamp_ntz"))
     parts = calendar_parts(ts)
     return loaded.select(
         "collision_id", ts.alias("collision_datetime"), parts["date"].alias("collision_date"),
@@ -156,22 +158,21 @@ def _loaded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_collision_schema(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Write the eight collision tables (parent first); returns the parent as written."""
-    import datetime as dt
+    """Write the eight collision tables (parent first) as a recorded run; returns the parent as written."""
+    from refinery.plans.audit import AuditStore, recorded_run
 
-    from refinery.plans.audit import AuditStore, record_job_run
-
-    start = dt.datetime.now()
     out = out_root or workspace(spark, "collision-schema")
-    feed = read_collisions(spark, root)
-    checked = materialize(checked_current(feed))
-    valid = checked.filter(F.size("__errors") == 0).drop("__errors")
-    write_schema(schema_tables(assign_keys(valid, [KEY], "collision_id")), out)
-    parent = spark.read.parquet(f"{out}/Collision")
-    store = AuditStore.create(spark, f"{out}/audit", seed_root=root)
-    rejected = exploded_errors(checked, [KEY])
-    record_job_run(store, root, "collision_reports", "TrafficCollisions", start, feed.count(), parent.count(),
-                   rejected.select(KEY).distinct().count(), rejected.select("error_message").distinct().count())
+    with recorded_run(AuditStore.create(spark, f"{out}/audit", seed_root=root), root, "collision_reports", "TrafficCollisions") as run:
+        feed = read_collisions(spark, root)
+        run["Initial_Count_Of_Records"] = feed.count()
+        checked = materialize(checked_current(feed))
+        valid = checked.filter(F.size("__errors") == 0).drop("__errors")
+        write_schema(schema_tables(assign_keys(valid, [KEY], "collision_id")), out)
+        parent = spark.read.parquet(f"{out}/Collision")
+        rejected = exploded_errors(checked, [KEY])
+        run["Count_Of_Processed_Records"] = parent.count()
+        run["Count_Of_Error_Records"] = rejected.select(KEY).distinct().count()
+        run["Count_of_Distinct_Errors"] = rejected.select("error_message").distinct().count()
     return parent
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from refinery.functions import constants as K
 from refinery.functions.columns import clock_time, combine_date_time, point_wkt, us_date
 from refinery.operators.keys import assign_keys
+from refinery.operators.ledger import KeyLedger, keep_keys
 from refinery.operators.quality import Check, error_array, exploded_errors, length_checks, parses
 from refinery.operators.versions import latest_versions, repeated_keys
 from refinery.session import materialize, workspace
-from refinery.sources.tables import read_declared, write_table
+from refinery.sources.tables import Releases, read_declared, write_table
 
 KEY = "PdId"
 # Newest version first: the latest data_as_of, then the latest load, then the greatest Resolution.
@@ -74,8 +75,8 @@ def location_table(loaded: DataFrame) -> DataFrame:
     return keyed.select("LocationID", *LOCATION_COLUMNS, point_wkt("Longitude", "Latitude").alias("Location"))
 
 
-def incident_table(loaded: DataFrame, locations: DataFrame) -> DataFrame:
-    """The declared incident table: IDs by IncidentNum, combined DateTime, location reference.
+def incident_rows(loaded: DataFrame, locations: DataFrame) -> DataFrame:
+    """The declared incident table without its key: combined DateTime and location reference.
 
     The location join is null-safe on four columns. A hot address (one location for a large
     share of incidents) is split across tasks by adaptive skew-join handling, or avoided when
@@ -83,12 +84,61 @@ def incident_table(loaded: DataFrame, locations: DataFrame) -> DataFrame:
     with_loc = loaded.join(
         locations.select(*[F.col(c).alias(f"__l_{c}") for c in LOCATION_COLUMNS], "LocationID"),
         [F.col(c).eqNullSafe(F.col(f"__l_{c}")) for c in LOCATION_COLUMNS], "left")
-    keyed = assign_keys(with_loc.select("IncidentNum", "IncidentCode", "Category", "Description", "Date", "Time",
-                                        "DayOfWeek", "Resolution", "LocationID"),
-                        ["IncidentNum"], "IncidentID")
-    return keyed.select("IncidentID", "IncidentNum", "IncidentCode", "Category", "Description",
-                        combine_date_time("Date", "Time").alias("DateTime"), "DayOfWeek", "Resolution",
-                        "LocationID")
+    return with_loc.select("IncidentNum", "IncidentCode", "Category", "Description", combine_date_time("Date", "Time").alias("DateTime"),
+                           "DayOfWeek", "Resolution", "LocationID")
+
+
+def incident_table(loaded: DataFrame, locations: DataFrame) -> DataFrame:
+    """The declared incident table, numbered by IncidentNum."""
+    rows = incident_rows(loaded, locations)
+    return assign_keys(rows, ["IncidentNum"], "IncidentID").select("IncidentID", *rows.columns)
+
+
+class CrimeStore:
+    """A crime schema below ``path`` that is refreshed from its growing feed and keeps its generated keys."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.releases = Releases(spark, path)
+        self.ledger = KeyLedger(spark, f"{path}/keys")
+
+    def read(self, name: str) -> DataFrame:
+        """``Location``, ``Incident`` or ``Left_Out`` as of the last finished refresh."""
+        return self.spark.read.parquet(f"{self.releases.current()}/{name}")
+
+    def refresh(self, feed: DataFrame, run: dict) -> None:
+        """Bring the tables in step with ``feed``, all rows of it so far, and put its counts into ``run``.
+
+        Incidents and locations that are stored already keep their keys. New ones get the keys after the
+        highest ever given: locations by the smallest IncidentNum that has them, incidents by IncidentNum.
+        Incidents that no longer load leave the table. The new tables, locations first, count once all are
+        written; a repeated refresh changes nothing.
+        """
+        run["Initial_Count_Of_Records"] = feed.count()
+        checked = materialize(checked_current(feed))
+        loaded = materialize(loaded_from_checked(checked, feed.columns))
+        old, new = self.releases.current(), self.releases.new()
+        owner = old or "first load"
+
+        def stored(name: str, schema: str) -> DataFrame:
+            return self.spark.read.parquet(f"{old}/{name}") if old else self.spark.createDataFrame([], schema)
+
+        groups = loaded.groupBy(*LOCATION_COLUMNS).agg(F.min("IncidentNum").alias("__first"))
+        known = stored("Location", "LocationID BIGINT, Address STRING, PdDistrict STRING, Latitude DOUBLE, Longitude DOUBLE")
+        locations = keep_keys(groups, known, list(LOCATION_COLUMNS), "LocationID", ["__first"], self.ledger, "Location", owner)
+        write_table(locations.select("LocationID", *LOCATION_COLUMNS, point_wkt("Longitude", "Latitude").alias("Location")), f"{new}/Location")
+
+        rows = incident_rows(loaded, self.spark.read.parquet(f"{new}/Location"))
+        known = stored("Incident", "IncidentID BIGINT, IncidentNum STRING")
+        incidents = keep_keys(rows, known, ["IncidentNum"], "IncidentID", ["IncidentNum"], self.ledger, "Incident", owner)
+        write_table(incidents.select("IncidentID", *rows.columns), f"{new}/Incident")
+        write_table(left_out_incidents(checked, loaded), f"{new}/Left_Out")
+        self.releases.commit(new)
+
+        failed = checked.filter(F.size("__errors") > 0)
+        run["Count_Of_Processed_Records"] = self.read("Incident").count()
+        run["Count_Of_Error_Records"] = failed.count()
+        run["Count_of_Distinct_Errors"] = failed.select(F.explode("__errors.error_message")).distinct().count()
 
 
 # -- queries over a folder of tables ---------------------------------------------------------
@@ -111,30 +161,43 @@ def incident_location_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_crime_schema(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Write the location table and then the incident table; returns the incident table."""
-    import datetime as dt
+    """Write the location table and then the incident table as a recorded run; returns the incident table."""
+    from refinery.plans.audit import AuditStore, recorded_run
 
-    from refinery.plans.audit import AuditStore, record_job_run
-
-    start = dt.datetime.now()
     out = out_root or workspace(spark, "crime-schema")
-    feed = read_incidents(spark, root)
-    checked = materialize(checked_current(feed))
-    loaded = materialize(loaded_from_checked(checked, feed.columns))
-    locations = location_table(loaded)
-    write_table(locations, f"{out}/Location")
-    locations = spark.read.parquet(f"{out}/Location")
-    write_table(incident_table(loaded, locations), f"{out}/Incident")
-    write_table(left_out_incidents(checked, loaded), f"{out}/Left_Out")
-    incidents = spark.read.parquet(f"{out}/Incident")
-    left_out = spark.read.parquet(f"{out}/Left_Out")
-    store = AuditStore.create(spark, f"{out}/audit", seed_root=root)
-    messages = checked.select(F.explode("__errors.error_message").alias("message")).distinct().count()
-    record_job_run(store, root, "incident_reports", "PoliceIncidents", start, feed.count(), incidents.count(),
-                   left_out.filter(F.col("reason") == "failed checks").count(), messages)
+    with recorded_run(AuditStore.create(spark, f"{out}/audit", seed_root=root), root, "incident_reports", "PoliceIncidents") as run:
+        feed = read_incidents(spark, root)
+        run["Initial_Count_Of_Records"] = feed.count()
+        checked = materialize(checked_current(feed))
+        loaded = materialize(loaded_from_checked(checked, feed.columns))
+        write_table(location_table(loaded), f"{out}/Location")
+        write_table(incident_table(loaded, spark.read.parquet(f"{out}/Location")), f"{out}/Incident")
+        write_table(left_out_incidents(checked, loaded), f"{out}/Left_Out")
+        incidents = spark.read.parquet(f"{out}/Incident")
+        run["Count_Of_Processed_Records"] = incidents.count()
+        run["Count_Of_Error_Records"] = spark.read.parquet(f"{out}/Left_Out").filter("reason = 'failed checks'").count()
+        run["Count_of_Distinct_Errors"] = checked.select(F.explode("__errors.error_message")).distinct().count()
     return incidents
 
 
+def refresh_crime_schema(spark: SparkSession, root: str, out_root: str | None = None, first_until: str = "2023-01-01") -> DataFrame:
+    """Load the incidents that had arrived before ``first_until``, then refresh the schema from the whole
+    feed; returns the incident table, in which the incidents of the first load have their old keys.
+
+    Both loads are recorded. An ``out_root`` that holds a schema already is refreshed from the whole feed only.
+    """
+    from refinery.plans.audit import AuditStore, recorded_run
+
+    out = out_root or workspace(spark, "crime-refresh")
+    schema, store = CrimeStore(spark, f"{out}/schema"), AuditStore.create(spark, f"{out}/audit", seed_root=root)
+    feed = read_incidents(spark, root)
+    early = feed.filter(F.col("data_loaded_at") < F.lit(first_until).cast("timestamp_ntz"))
+    for rows in [feed] if schema.releases.current() else [early, feed]:
+        with recorded_run(store, root, "incident_reports", "PoliceIncidents") as run:
+            schema.refresh(rows, run)
+    return schema.read("Incident")
+
+
 def left_out_incidents(current: DataFrame, loaded: DataFrame) -> DataFrame:
     """Checked current records the crime schema does not load, with the reason: failed
     checks, or a smaller PdId holding the same IncidentNum."""
@@ -242,6 +305,27 @@ FROM loaded i JOIN loc l
  AND l.Latitude IS NOT DISTINCT FROM i.Latitude AND l.Longitude IS NOT DISTINCT FROM i.Longitude
 """
 
+_SAME_LOCATION = " AND ".join(f"{{0}}.{c} IS NOT DISTINCT FROM {{1}}.{c}" for c in LOCATION_COLUMNS)
+
+REFRESH_CRIME_SCHEMA_SQL = f"""
+WITH early AS (SELECT * FROM incident_reports WHERE data_loaded_at < TIMESTAMP '2023-01-01'),
+old AS ({LOAD_CRIME_SCHEMA_SQL.replace("FROM incident_reports", "FROM early")}),
+old_loc AS ({INCIDENT_LOCATION_TABLE_SQL.replace("FROM incident_reports", "FROM early")}),
+loaded AS ({LOADED_INCIDENTS_SQL}),
+places AS (SELECT Address, PdDistrict, Latitude, Longitude, min(IncidentNum) AS first FROM loaded GROUP BY ALL),
+loc AS (
+  SELECT p.*, coalesce(o.LocationID, (SELECT coalesce(max(LocationID), 0) FROM old_loc)
+                                     + row_number() OVER (PARTITION BY o.LocationID IS NULL ORDER BY p.first)) AS LocationID
+  FROM places p LEFT JOIN old_loc o ON {_SAME_LOCATION.format("o", "p")})
+SELECT coalesce(o.IncidentID, (SELECT coalesce(max(IncidentID), 0) FROM old)
+                              + row_number() OVER (PARTITION BY o.IncidentID IS NULL ORDER BY i.IncidentNum)) AS IncidentID,
+       i.IncidentNum, i.IncidentCode, i.Category, i.Description,
+       CASE WHEN i.Date IS NOT NULL AND i.Time IS NOT NULL
+            THEN strptime(i.Date || ' ' || i.Time, '%m/%d/%Y %H:%M') END AS DateTime,
+       i.DayOfWeek, i.Resolution, l.LocationID
+FROM loaded i JOIN loc l ON {_SAME_LOCATION.format("l", "i")} LEFT JOIN old o ON o.IncidentNum = i.IncidentNum
+"""
+
 INCIDENT_PDID_DUPLICATES_SQL = """
 SELECT PdId, sum(n)::BIGINT AS row_count, count(*)::BIGINT AS distinct_rows,
        count(DISTINCT data_as_of)::BIGINT AS versions

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = ("parking_meters", "survey_responses", "incident_reports", "collision_reports")
 AUDIT_TABLES = ("landed_files", "file_registry", "run_log", "file_categories", "error_messages")
@@ -30,6 +33,35 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+class Releases:
+    """Complete states of a group of tables below ``path``, of which readers see the newest.
+
+    A release is a folder of its own that counts once ``commit`` has logged it. A load that breaks off
+    leaves the release before it in place.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def current(self) -> str | None:
+        """Folder of the newest release."""
+        log = read_or_empty(self.spark, f"{self.path}/releases", "number BIGINT, folder STRING")
+        row = log.orderBy(F.desc("number")).first()
+        return f"{self.path}/{row['folder']}" if row else None
+
+    def new(self) -> str:
+        """Folder for the tables of the next release."""
+        return f"{self.path}/tables-{uuid.uuid4().hex[:12]}"
+
+    def commit(self, folder: str) -> None:
+        """Make ``folder`` the current release."""
+        log = read_or_empty(self.spark, f"{self.path}/releases", "number BIGINT, folder STRING")
+        number = (log.agg(F.max("number")).first()[0] or 0) + 1
+        self.spark.createDataFrame([(number, folder.rsplit("/", 1)[1])], "number BIGINT, folder STRING").coalesce(1).write.mode("append").parquet(
+            f"{self.path}/releases")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``."""
     writer = df.write.mode(mode)

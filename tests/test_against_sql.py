@@ -48,6 +48,7 @@ CASES = [
     (crime.quarantine_incident_reports, crime.QUARANTINE_INCIDENT_REPORTS_SQL, None),
     (crime.incident_location_table, crime.INCIDENT_LOCATION_TABLE_SQL, None),
     (crime.load_crime_schema, crime.LOAD_CRIME_SCHEMA_SQL, None),
+    (crime.refresh_crime_schema, crime.REFRESH_CRIME_SCHEMA_SQL, None),
     (crime.incident_pdid_duplicates, crime.INCIDENT_PDID_DUPLICATES_SQL, None),
     (crime.incident_number_conflicts, crime.INCIDENT_NUMBER_CONFLICTS_SQL, None),
     (crime.incidents_by_district_month, crime.INCIDENTS_BY_DISTRICT_MONTH_SQL, None),
