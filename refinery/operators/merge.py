@@ -1,16 +1,18 @@
-"""A persistent latest-version table that batches are merged into.
-
-Rows live in ``bucket`` folders (a hash of the key), so a merge reads and rewrites only the
-buckets its batch touches. Each merge writes its buckets as a new version folder and then
-appends ``(version, bucket, tag)`` rows to a small log; readers take, per bucket, the newest logged
-version. A merge interrupted before its log rows are written leaves no trace, and repeating a
-merge with the same version and input rewrites the same folder with the same rows, which makes
-merges idempotent for a streaming sink that replays a batch after a restart.
+"""A persistent latest-version table that batches are merged into when it is read.
+
+A merge writes the rows of its batch only, and a deletion only the keys that go; the rows already stored
+are neither read nor written. Readers put the changes since the last compaction together: per key the
+latest version that no later deletion covers. ``compact`` writes the table out as a whole, so that later
+reads start from there.
+
+Each change is a folder that counts once a small log names it. A change that breaks off before that
+leaves no trace, and one that is repeated under its tag, as a stream does after a restart, replaces itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,81 +20,71 @@ from pyspark.sql import functions as F
 from refinery.operators.versions import latest_versions
 from refinery.sources.tables import read_or_empty
 
-LOG_SCHEMA = "version BIGINT, bucket INT, tag STRING"
-# Folder (partition) names; chosen so they do not collide with the table's own columns.
-VERSION_DIR, BUCKET_DIR = "merge_version", "merge_bucket"
+LOG_SCHEMA = "version BIGINT, kind STRING, tag STRING"
+ROWS, KEYS, WHOLE = "rows", "deleted", "whole"
+_VERSION, _GONE = "__merge_version", "__merge_gone"
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[str],
-                 buckets: int = 16):
+    """Latest versions below ``path``: one row per ``key``, the greatest in ``order``. One writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.order = list(order)
-        self.buckets = buckets
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.path}/_log"
 
     def _log(self) -> DataFrame:
-        return read_or_empty(self.spark, self.log_path, LOG_SCHEMA)
-
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+        return read_or_empty(self.spark, f"{self.path}/_log", LOG_SCHEMA)
 
-    def _current_paths(self, below: int | None = None, only: set[int] | None = None) -> list[str]:
-        log = self._log()
-        if below is not None:
-            log = log.filter(F.col("version") < below)
-        latest = log.groupBy("bucket").agg(F.max("version").alias("version")).collect()
-        return [f"{self.path}/{VERSION_DIR}={r['version']}/{BUCKET_DIR}={r['bucket']}" for r in latest
-                if only is None or r["bucket"] in only]
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}-{version}"
 
     def last_version(self) -> int:
-        row = self._log().agg(F.max("version").alias("v")).first()
-        return int(row["v"]) if row["v"] is not None else 0
-
-    def read(self, schema=None) -> DataFrame:
-        """The table as of the newest logged version of each bucket."""
-        paths = self._current_paths()
-        if not paths:
-            if schema is None:
-                raise ValueError(f"versioned table {self.path} is empty")
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.option("basePath", self.path).parquet(*paths).drop(VERSION_DIR, BUCKET_DIR)
-
-    def version_of(self, tag: str) -> int | None:
-        row = self._log().filter(F.col("tag") == tag).agg(F.max("version").alias("v")).first()
-        return int(row["v"]) if row["v"] is not None else None
+        return self._log().agg(F.max("version")).first()[0] or 0
+
+    def _write(self, df: DataFrame, kind: str, version: int | None, tag: str | None) -> int:
+        if version is None:
+            known = self._log().agg(F.max("version").alias("last"), F.max(F.when(F.col("tag") == tag, F.col("version"))).alias("own")).first()
+            version = known["own"] or (known["last"] or 0) + 1
+        df.write.mode("overwrite").parquet(self._folder(kind, version))
+        self.spark.createDataFrame([(version, kind, tag)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+        return version
 
     def merge(self, batch: DataFrame, version: int | None = None, tag: str | None = None) -> int:
         """Merge ``batch`` and return its version.
 
-        ``tag`` names the batch (a stream's checkpoint and batch ID): a batch merged again
-        under the same tag reuses its version, so a replay rewrites instead of adding. Without
-        ``version`` or a known tag, the batch becomes the next version.
+        ``tag`` names the batch (a stream's checkpoint and batch ID): merged again under the same tag, it
+        takes the place of what it wrote before. Without a known tag or ``version`` it is the next version.
         """
-        if version is None and tag is not None:
-            version = self.version_of(tag)
-        version = version if version is not None else self.last_version() + 1
-        columns = batch.columns
-        if VERSION_DIR in columns or BUCKET_DIR in columns:
-            raise ValueError(f"columns {VERSION_DIR} and {BUCKET_DIR} are reserved for the table layout")
-        keyed = batch.withColumn(BUCKET_DIR, self.bucket_of())
-        touched = {r[BUCKET_DIR] for r in keyed.select(BUCKET_DIR).distinct().collect()}
-        if not touched:
-            return version
-        merged_input = keyed.drop(BUCKET_DIR)
-        old_paths = self._current_paths(below=version, only=touched)
-        if old_paths:
-            old = self.spark.read.option("basePath", self.path).parquet(*old_paths)
-            merged_input = merged_input.unionByName(old.select(*columns))
-        merged = latest_versions(merged_input, self.key, self.order)
-        (merged.withColumn(BUCKET_DIR, self.bucket_of()).select(*columns, BUCKET_DIR)
-               .write.mode("overwrite").partitionBy(BUCKET_DIR)
-               .parquet(f"{self.path}/{VERSION_DIR}={version}"))
-        self.spark.createDataFrame([(version, b, tag) for b in sorted(touched)], LOG_SCHEMA) \
-            .write.mode("append").parquet(self.log_path)
-        return version
+        return self._write(latest_versions(batch, self.key, self.order), ROWS, version, tag)
+
+    def delete(self, keys: DataFrame, tag: str | None = None) -> int:
+        """Delete the rows of ``keys`` as they are now; rows merged later under such a key are new."""
+        return self._write(keys.select(*self.key).distinct(), KEYS, None, tag)
+
+    def compact(self) -> int:
+        """Write the table out as it is read now."""
+        return self._write(self.read(), WHOLE, None, None)
+
+    def read(self, schema: str | None = None) -> DataFrame:
+        """The table after all changes; ``schema`` is that of a table without any."""
+        log = {(r["version"], r["kind"]) for r in self._log().collect()}
+        start = max((v for v, kind in log if kind == WHOLE), default=0)
+        log = sorted(x for x in log if x[0] >= start)
+
+        def parts(*kinds: str) -> list[DataFrame]:
+            return [self.spark.read.parquet(self._folder(kind, v)).withColumn(_VERSION, F.lit(v)) for v, kind in log if kind in kinds]
+
+        rows, deleted = parts(ROWS, WHOLE), parts(KEYS)
+        if not rows:
+            if schema is None:
+                raise ValueError(f"table {self.path} is empty")
+            return self.spark.createDataFrame([], schema)
+        found = reduce(DataFrame.unionByName, rows)
+        if deleted:
+            gone = reduce(DataFrame.unionByName, deleted).groupBy(*[F.col(k).alias(f"__gone_{k}") for k in self.key]).agg(F.max(_VERSION).alias(_GONE))
+            same = [F.col(k).eqNullSafe(F.col(f"__gone_{k}")) for k in self.key]
+            found = found.join(gone, [*same, F.col(_VERSION) < F.col(_GONE)], "left_anti")
+        found = found.drop(_VERSION)
+        return found if len(rows) == 1 else latest_versions(found, self.key, self.order)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from refinery.functions.columns import calendar_parts, iso_datetime, point_wkt
 from refinery.operators.keys import assign_keys
+from refinery.operators.ledger import KeyLedger, keep_keys
+from refinery.operators.merge import VersionedTable
 from refinery.operators.quality import Check, error_array, exploded_errors, length_checks, one_of, parses
 from refinery.operators.versions import latest_versions, repeated_keys
 from refinery.session import materialize, workspace
@@ -135,14 +137,67 @@ def cascade_delete(spark: SparkSession, root_in: str, root_out: str, doomed: Dat
     return [(n, *counts[n]) for n in names]
 
 
-# -- queries over a folder of tables ---------------------------------------------------------
+class CollisionStore:
+    """A collision schema below ``path`` that follows its feed delivery by delivery.
+
+    The eight tables change by the rows that a delivery adds, revises or deletes; other rows stay as they are.
+    """
 
-def upsert_collision_revisions(spark: SparkSession, root: str) -> DataFrame:
-    from refinery.operators.merge import VersionedTable
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.ledger = KeyLedger(spark, f"{path}/keys")
+        self.current = VersionedTable(spark, f"{path}/current", [KEY], VERSION_ORDER)
+        """The current version of every report with the errors of its checks."""
+        self.stored = VersionedTable(spark, f"{path}/stored", [KEY], ["delivery"])
+        """Key and digest of every collision in the tables."""
+        self.tables = {name: VersionedTable(spark, f"{path}/{name}", ["collision_id"], ["delivery"])
+                       for name in ["Collision", *(t for t, _, _ in CHILD_TABLES)]}
+
+    def read(self, name: str) -> DataFrame:
+        return self.tables[name].read().drop("delivery")
+
+    def deliver(self, rows: DataFrame, delivery: int, oldest_year: int, run: dict) -> None:
+        """Take in the feed rows of a delivery and delete collisions from before ``oldest_year``.
+
+        A stored collision keeps its key, also when it is revised. New ones get the keys after the highest
+        ever given, in ascending case_id. Deliveries have rising numbers; one that is repeated, after a
+        failure or not, changes nothing more.
+        """
+        tag = str(delivery)
+        run["Initial_Count_Of_Records"] = rows.count()
+        self.current.merge(rows.withColumn("__errors", error_array(collision_checks(rows))), tag=tag)
+        valid = self.current.read().filter(F.size("__errors") == 0).drop("__errors")
+        kept = valid.filter(F.coalesce(F.substring("collision_datetime", 1, 4).cast("int") >= oldest_year, F.lit(True)))
+        digest = F.xxhash64(*[F.col(c) for c in kept.columns])
+        old = materialize(self.stored.read(f"{KEY} BIGINT, collision_id BIGINT, digest BIGINT, delivery INT"))
+        now = materialize(keep_keys(kept.withColumn("digest", digest), old, [KEY], "collision_id", [KEY], self.ledger, "Collision", tag))
+
+        changed = materialize(now.join(old.select(KEY, "digest"), [KEY, "digest"], "left_anti"))
+        gone = materialize(old.join(now.select(KEY), KEY, "left_anti").select(KEY, "collision_id"))
+        number = F.lit(delivery).alias("delivery")
+        # children go before their parent and come after it
+        if not gone.isEmpty():
+            for name in reversed(self.tables):
+                self.tables[name].delete(gone)
+        if not changed.isEmpty():
+            for name, table in schema_tables(changed).items():
+                self.tables[name].merge(table.select("*", number))
+        # last, since a repeated delivery finds by these what it still has to do
+        if not gone.isEmpty():
+            self.stored.delete(gone)
+        if not changed.isEmpty():
+            self.stored.merge(changed.select(KEY, "collision_id", "digest", number))
+        run["Count_Of_Processed_Records"] = changed.count()
+
+
+# -- queries over a folder of tables ---------------------------------------------------------
 
-    target = VersionedTable(spark, f"{workspace(spark, 'collision-upsert')}/collisions", [KEY], VERSION_ORDER)
-    target.merge(read_collisions(spark, root))
-    return target.read()
+def upsert_collision_revisions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the collision feed into the latest-version table at ``target``, a new one by default; returns
+    the table."""
+    table = VersionedTable(spark, target or f"{workspace(spark, 'collision-upsert')}/collisions", [KEY], VERSION_ORDER)
+    table.merge(read_collisions(spark, root))
+    return table.read()
 
 
 def quarantine_collision_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -176,6 +231,24 @@ def load_collision_schema(spark: SparkSession, root: str, out_root: str | None =
     return parent
 
 
+def maintain_collision_store(spark: SparkSession, root: str, store_root: str | None = None, years: int = 5) -> DataFrame:
+    """Deliver the feed year by year of its loading to a stored schema that holds the last ``years`` years of
+    collisions; returns the collision table after the last delivery. Every delivery is a recorded run.
+
+    ``store_root`` names the folder of the schema, by default a new one.
+    """
+    from refinery.plans.audit import AuditStore, recorded_run
+
+    out = store_root or workspace(spark, "collision-store")
+    store, audit = CollisionStore(spark, f"{out}/schema"), AuditStore.create(spark, f"{out}/audit", seed_root=root)
+    feed = read_collisions(spark, root)
+    loaded_in = F.year("data_loaded_at")
+    for (year,) in feed.select(loaded_in).distinct().orderBy(loaded_in).collect():
+        with recorded_run(audit, root, "collision_reports", "TrafficCollisions") as run:
+            store.deliver(feed.filter(loaded_in == year), year, year - years + 1, run)
+    return store.read("Collision")
+
+
 def collision_child(name: str):
     def build(spark: SparkSession, root: str) -> DataFrame:
         return child_table(_loaded(spark, root), name)

@@ -143,13 +143,14 @@ class CrimeStore:
 
 # -- queries over a folder of tables ---------------------------------------------------------
 
-def upsert_incident_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the incident feed into a persistent latest-version table; returns the table."""
+def upsert_incident_revisions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the incident feed into the latest-version table at ``target``, a new one by default; returns
+    the table."""
     from refinery.operators.merge import VersionedTable
 
-    target = VersionedTable(spark, f"{workspace(spark, 'incident-upsert')}/incidents", [KEY], VERSION_ORDER)
-    target.merge(read_incidents(spark, root))
-    return target.read()
+    table = VersionedTable(spark, target or f"{workspace(spark, 'incident-upsert')}/incidents", [KEY], VERSION_ORDER)
+    table.merge(read_incidents(spark, root))
+    return table.read()
 
 
 def quarantine_incident_reports(spark: SparkSession, root: str) -> DataFrame:

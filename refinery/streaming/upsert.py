@@ -2,7 +2,7 @@
 
 Each micro-batch is merged into a ``VersionedTable`` under the tag ``<checkpoint>#<batch_id>``.
 The stream's checkpoint replays an unfinished batch with the same input after a restart; the
-replay finds its tag in the table's log, reuses that version and rewrites the same rows, so no
+replay finds its tag in the table's log and takes the place of what it wrote before, so no
 batch is lost or merged twice. Late and
 out-of-order rows need no watermark: the merge keeps the greatest version whatever the arrival
 order, so an older row merged later never replaces a newer one.
@@ -46,33 +46,41 @@ def stream_files(spark: SparkSession, path: str, schema: str, max_files_per_trig
 
 
 def run_upsert(spark: SparkSession, source: str, schema: str, target_path: str, key: Sequence[str],
-               order: Sequence[str], checkpoint: str, buckets: int = 16) -> DataFrame:
+               order: Sequence[str], checkpoint: str) -> DataFrame:
     """Process everything available under ``source`` and return the merged target."""
-    target = VersionedTable(spark, target_path, key, order, buckets=buckets)
+    target = VersionedTable(spark, target_path, key, order)
     query = start_upsert(stream_files(spark, source, schema), target, checkpoint)
     query.awaitTermination()
     return target.read(schema)
 
 
-def stream_incident_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the incident feed as a stream into its latest-version table."""
+def stream_incident_upsert(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Merge the incident feed as a stream into its latest-version table.
+
+    ``place`` holds the table and the stream's progress: a later call with it goes on where the last one
+    stopped. Without it both are new.
+    """
     from refinery.plans.crime import KEY, VERSION_ORDER
     from refinery.session import workspace
     from refinery.sources.schemas import INCIDENT_REPORTS
     from refinery.sources.tables import table_path
 
-    ws = workspace(spark, "incident-stream")
+    ws = place or workspace(spark, "incident-stream")
     return run_upsert(spark, table_path(root, "incident_reports"), INCIDENT_REPORTS, f"{ws}/target", [KEY],
                       VERSION_ORDER, f"{ws}/checkpoint")
 
 
-def stream_collision_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the collision feed as a stream into its latest-version table."""
+def stream_collision_upsert(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Merge the collision feed as a stream into its latest-version table.
+
+    ``place`` holds the table and the stream's progress: a later call with it goes on where the last one
+    stopped. Without it both are new.
+    """
     from refinery.plans.collisions import KEY, VERSION_ORDER
     from refinery.session import workspace
     from refinery.sources.schemas import COLLISION_REPORTS
     from refinery.sources.tables import table_path
 
-    ws = workspace(spark, "collision-stream")
+    ws = place or workspace(spark, "collision-stream")
     return run_upsert(spark, table_path(root, "collision_reports"), COLLISION_REPORTS, f"{ws}/target", [KEY],
                       VERSION_ORDER, f"{ws}/checkpoint")

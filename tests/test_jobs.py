@@ -101,7 +101,7 @@ def test_stream_upsert_survives_restarts_and_late_rows(spark, sf001):
 def test_stream_replay_after_crash_is_idempotent(spark, sf0001):
     feed = read_declared(spark, sf0001, "incident_reports")
     ws = _scratch()
-    t = VersionedTable(spark, f"{ws}/target", ["PdId"], crime.VERSION_ORDER, buckets=4)
+    t = VersionedTable(spark, f"{ws}/target", ["PdId"], crime.VERSION_ORDER)
     t.merge(feed, version=1)
     t.merge(feed, version=1)
     t.merge(feed.filter("PdId % 3 = 0"), version=2)

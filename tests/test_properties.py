@@ -27,7 +27,7 @@ def test_merge_is_independent_of_batching_and_order(spark, rows, batches, rnd):
     expected = sorted(tuple(r) for r in latest_versions(spark.createDataFrame(rows, SCHEMA), ["k"], ["ts"]).collect())
     shuffled = rows[:]
     rnd.shuffle(shuffled)
-    target = VersionedTable(spark, tempfile.mkdtemp(prefix="refinery-merge-"), ["k"], ["ts"], buckets=3)
+    target = VersionedTable(spark, tempfile.mkdtemp(prefix="refinery-merge-"), ["k"], ["ts"])
     for i in range(batches):
         part = shuffled[i::batches]
         if part:

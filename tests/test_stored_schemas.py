@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refinery.operators.ledger import KeyLedger
+from refinery.operators.merge import VersionedTable
 from refinery.plans import collisions, crime
 from refinery.plans.audit import AuditStore, recorded_run
 from refinery.sources.schemas import COLLISION_REPORTS, INCIDENT_REPORTS
@@ -85,3 +86,43 @@ def test_collision_times_are_read_as_they_stand(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert tuple(found) == ("2021-03-14 02:30:00", "02:30:00", "Sunday")
+
+
+def test_changes_are_small_and_resolved_when_read(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/t", ["k"], ["v"])
+    table.merge(spark.range(1000).selectExpr("id AS k", "1 AS v"))
+    table.merge(spark.range(100).selectExpr("id AS k", "2 AS v"))
+    table.delete(spark.range(50, 150).selectExpr("id AS k"))
+    assert [spark.read.parquet(f"{tmp_path}/t/{name}").count() for name in ("rows-2", "deleted-3")] == [100, 100]
+    # a key may come back, also with an older version than the deleted one
+    table.merge(spark.createDataFrame([(60, 1), (10, 1)], "k long, v int"))
+    expected = {i: 2 if i < 50 else 1 for i in range(1000) if not 50 <= i < 150} | {60: 1}
+    assert {r.k: r.v for r in table.read().collect()} == expected
+    table.compact()
+    assert {r.k: r.v for r in table.read().collect()} == expected
+    table.delete(spark.range(900).selectExpr("id AS k"))
+    assert table.read().count() == 100
+
+
+def test_collision_store_follows_its_deliveries(spark, tmp_path, sf0001):
+    feed = collisions.read_collisions(spark, sf0001)
+    result = collisions.maintain_collision_store(spark, sf0001, str(tmp_path))
+    years = sorted({r[0] for r in feed.select(F.year("data_loaded_at")).distinct().collect()})
+    keys, highest = {}, 0
+    for year in years:
+        valid = collisions.valid_collisions(feed.filter(F.year("data_loaded_at") <= year)).select("case_id", "collision_datetime").collect()
+        now = sorted(r.case_id for r in valid if r.collision_datetime is None or int(r.collision_datetime[:4]) >= year - 4)
+        new = [c for c in now if c not in keys]
+        keys = {c: keys[c] for c in now if c in keys} | {c: highest + i + 1 for i, c in enumerate(new)}
+        highest += len(new)
+    rows = {r.collision_id: tuple(r)[1:] for r in result.collect()}
+    assert set(rows) == set(keys.values()) and len(rows) == result.count()
+    # all other columns are those of a load of the whole feed
+    whole = collisions.valid_collisions(feed).withColumn("collision_id", F.col("case_id"))
+    assert rows == {keys[r.collision_id]: tuple(r)[1:] for r in collisions.collision_table(whole).collect() if r.collision_id in keys}
+    store = collisions.CollisionStore(spark, f"{tmp_path}/schema")
+    for name in store.tables:
+        assert {r.collision_id for r in store.read(name).select("collision_id").collect()} == set(rows)
+    versions = {name: table.last_version() for name, table in store.tables.items()}
+    store.deliver(feed.filter(F.year("data_loaded_at") == years[-1]), years[-1], years[-1] - 4, {})
+    assert {name: table.last_version() for name, table in store.tables.items()} == versions
