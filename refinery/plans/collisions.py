@@ -4,6 +4,8 @@ the parent's generated key."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,13 +177,16 @@ class CollisionStore:
         changed = materialize(now.join(old.select(KEY, "digest"), [KEY, "digest"], "left_anti"))
         gone = materialize(old.join(now.select(KEY), KEY, "left_anti").select(KEY, "collision_id"))
         number = F.lit(delivery).alias("delivery")
-        # children go before their parent and come after it
-        if not gone.isEmpty():
-            for name in reversed(self.tables):
-                self.tables[name].delete(gone)
-        if not changed.isEmpty():
-            for name, table in schema_tables(changed).items():
-                self.tables[name].merge(table.select("*", number))
+        parent, *children = self.tables
+        new = {name: table.select("*", number) for name, table in schema_tables(changed).items()}
+        # children go before their parent and come after it; they are small jobs, so they run side by side
+        with ThreadPoolExecutor(len(children)) as pool:
+            if not gone.isEmpty():
+                list(pool.map(lambda name: self.tables[name].delete(gone), children))
+                self.tables[parent].delete(gone)
+            if not changed.isEmpty():
+                self.tables[parent].merge(new[parent])
+                list(pool.map(lambda name: self.tables[name].merge(new[name]), children))
         # last, since a repeated delivery finds by these what it still has to do
         if not gone.isEmpty():
             self.stored.delete(gone)
