@@ -278,7 +278,8 @@ def _groups(spark: SparkSession, docs: DataFrame, min_percent: int, shingle_word
     classes = linkable.groupBy(*digest).agg(F.min("doc_id").alias("class_id"))
     leaders = (linkable.join(classes, digest).filter("doc_id = class_id")
                .select("doc_id", "n_shingles", "signature", "parity", "keys"))
-    leaders.write.parquet(f"{folder}/leaders")
+    # dealt anew before they are written, so that no task joins and writes these wide rows at once
+    leaders.repartition("doc_id").write.parquet(f"{folder}/leaders")
     leaders = spark.read.parquet(f"{folder}/leaders")
 
     keys = leaders.select("doc_id", F.posexplode("keys").alias("slot", "key"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 WORD_GAP = r"[\x20\x09-\x0D]+"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
-LATIN_LETTERS = r"[A-Za-z]"
+OTHER_LETTERS = r"[\p{L}&&[^\p{IsLatin}]]"
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = [
@@ -22,6 +22,9 @@ STOP_WORDS = [
     "el", "los", "las", "y", "en", "es", "por", "con", "una", "del", "se", "para",
 ]
 
+COMMON_STOP_WORDS = 0.1
+"""With this share of stop words a text is surely in one of their languages."""
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -86,12 +89,14 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "quality_n_dup_lines": n_lines - F.size(F.array_distinct(lines)),
         "quality_n_repeat_words": _repeat_words(words, n_words.cast("int")).cast("long"),
         "quality_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
-        # a third at least, since digits and signs are no letters of any script
-        "quality_latin": 3 * F.regexp_count(content, F.lit(LATIN_LETTERS)) >= F.char_length(F.array_join(words, "")),
         "quality_bullets": lines_with(r"^\s*[-*•] "), "quality_ellipses": lines_with(r"(\.\.\.|…)\s*$")}).drop("quality_words", "quality_lines")
+    stop_words = ratio("stop_words", n_words)
+    # the script is looked at only where stop words are few
+    other_script = F.when(stop_words >= COMMON_STOP_WORDS, False).otherwise(
+        2 * F.regexp_count(content, F.lit(OTHER_LETTERS)) > F.col("quality_word_chars"))
     return counted.withColumns({
         "quality_repeat_percent": 100 * ratio("n_repeat_words", n_words), "quality_mean_word_length": ratio("word_chars", n_words),
-        "quality_symbols_per_word": ratio("n_symbols", n_words), "quality_stop_word_ratio": F.when(F.col("quality_latin"), ratio("stop_words", n_words)),
+        "quality_symbols_per_word": ratio("n_symbols", n_words), "quality_stop_word_ratio": F.when(~other_script, stop_words),
         "quality_duplicate_line_ratio": ratio("n_dup_lines", n_lines), "quality_bullet_line_ratio": ratio("bullets", n_lines),
         "quality_ellipsis_line_ratio": ratio("ellipses", n_lines)})
 
