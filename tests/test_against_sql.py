@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from refinery.plans import audit, collisions, crime, errors, parking, profiling, quarantine, survey
+from refinery.plans import audit, collisions, crime, errors, parking, profiling, quarantine, streets, survey
 from refinery.streaming import upsert
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -74,6 +74,7 @@ CASES = [
     (errors.run_error_summary, errors.RUN_ERROR_SUMMARY_SQL, None),
     (collisions.collision_foreign_key_check, collisions.COLLISION_FOREIGN_KEY_CHECK_SQL, None),
     (collisions.repair_collision_store, collisions.REPAIR_COLLISION_STORE_SQL, None),
+    (streets.street_activity_profile, streets.STREET_ACTIVITY_PROFILE_SQL, None),
     (profiling.column_blank_profile, profiling.COLUMN_BLANK_PROFILE_SQL, None),
     (profiling.distinct_row_counts, profiling.DISTINCT_ROW_COUNTS_SQL, None),
 ]
