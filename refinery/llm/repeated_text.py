@@ -12,6 +12,9 @@ anchors and meet in one task:
 
 Between tasks, pieces travel as arrays packed by bucket, not as single rows. Copies within a task
 are settled there, so a passage that very many documents share sends one piece for each task.
+
+Memory stays bounded however large the table is: the number of tasks follows the size of the texts,
+and pieces with a very frequent anchor are compared in smaller groups (``_narrowed``).
 """
 
 from __future__ import annotations
@@ -32,7 +35,9 @@ WIDTH = 100
 GRAM = 20
 CORE_STEP = 20
 MERGE_BYTES = 1 << 19
-"""Groups of pieces are compared together up to this size; a larger group is compared alone."""
+"""Groups of pieces are compared together up to this size; a larger group is divided first."""
+TASK_BYTES = 16 << 20
+"""Tasks that gather pieces get those of about so many bytes of text."""
 
 # document id, hash of its text, first byte, number of windows, place of the anchor, its hash, hash of the bytes
 PIECE = {"docs": np.int64, "marks": np.int64, "starts": np.int32, "counts": np.int32, "anchors": np.int32, "grams": np.uint64, "contents": np.uint64}
@@ -111,6 +116,14 @@ def _settle(rows: Columns) -> tuple[Columns, Columns]:
     return _take(rows, np.flatnonzero(new)), _take(rows, np.flatnonzero(~same))
 
 
+def _shared(grams: np.ndarray) -> np.ndarray:
+    """Places of the sorted ``grams`` that occur more than once."""
+    shared = np.zeros(len(grams), dtype=bool)
+    shared[1:] = grams[1:] == grams[:-1]
+    shared[:-1] |= shared[1:]
+    return np.flatnonzero(shared)
+
+
 def _by_document(rows: Columns, buckets: int) -> np.ndarray:
     return (text_arrays.mixed(rows["docs"].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
@@ -135,11 +148,7 @@ def _matcher(buckets: int):
             yield _pack(known, _by_document(known, buckets), True, PIECE)
         opened, repeated = _settle(_unpack(held, PIECE, False))
         yield _pack({c: repeated[c] for c in REPEAT}, _by_document(repeated, buckets), True, PIECE)
-        grams = opened["grams"]
-        shared = np.zeros(len(grams), dtype=bool)
-        shared[1:] = grams[1:] == grams[:-1]
-        shared[:-1] |= shared[1:]
-        opened = _take(opened, np.flatnonzero(shared))
+        opened = _take(opened, _shared(opened["grams"]))
         yield _pack(opened, _by_document(opened, buckets), False, PIECE)
     return matched
 
@@ -159,9 +168,9 @@ def _per_document(names, settled: bool):
     return gathered
 
 
-def _document_rows(packed: DataFrame, names, settled: bool, partitions: int) -> DataFrame:
+def _document_rows(packed: DataFrame, names, settled: bool, buckets: int) -> DataFrame:
     schema = "piece_doc long, piece_mark long, " + ", ".join(f"{c} binary" for c in names[2:])
-    return (packed.filter(F.col("settled") == settled).select("bucket", "settled", *names).repartition(partitions, "bucket")
+    return (packed.filter(F.col("settled") == settled).select("bucket", "settled", *names).repartitionById(buckets, F.col("bucket").cast("int"))
             .mapInArrow(_per_document(names, settled), schema))
 
 
@@ -196,18 +205,28 @@ def _fetcher(buckets: int):
     return fetched
 
 
+def _stretches(data: np.ndarray, starts: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """Hashes of the stretches of ``size`` bytes from ``starts``, which rise; a part of ``data`` is hashed at a time."""
+    ends, found, a = starts + size, np.empty(len(starts), np.uint64), 0
+    while a < len(starts):
+        b = max(a + 1, int(np.searchsorted(starts, starts[a] + text_arrays.BLOCK_BYTES - 2 * WIDTH)))
+        low, high = starts[a], ends[a:b].max()
+        found[a:b] = text_arrays.mixed(text_arrays.ByteHashes(data[low:high]).of(starts[a:b] - low, ends[a:b] - low))
+        a = b
+    return found
+
+
 def _with_equal_cores(rows: Columns, data: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Pieces that may share a window with another one.
 
     Every window holds one of a few stretches that lie at fixed distances from its anchor, so
     pieces without such a stretch in common have no window in common.
     """
-    hashes, possible = text_arrays.ByteHashes(data), np.zeros(len(lengths), dtype=bool)
+    possible = np.zeros(len(lengths), dtype=bool)
     for back in range(0, WIDTH - GRAM, CORE_STEP):
         begin = rows["anchors"] - back
         inside = np.flatnonzero((begin >= 0) & (begin + WIDTH - CORE_STEP <= lengths))
-        at = firsts[inside] + begin[inside]
-        core = text_arrays.mixed(hashes.of(at, at + WIDTH - CORE_STEP)) ^ rows["grams"][inside]
+        core = _stretches(data, firsts[inside] + begin[inside], WIDTH - CORE_STEP) ^ rows["grams"][inside]
         _, which, uses = np.unique(core, return_inverse=True, return_counts=True)
         possible[inside[uses[which] > 1]] = True
     return np.flatnonzero(possible)
@@ -221,7 +240,60 @@ def _repeated_windows(rows: Columns, data: np.ndarray, lengths: np.ndarray) -> C
     group, docs, marks, at = group[order], docs[order], marks[order], at[order]
     first = np.maximum.accumulate(np.where(np.append(True, group[1:] != group[:-1]), np.arange(len(group)), 0)) if len(group) else group
     later = np.flatnonzero((docs != docs[first]) | (marks != marks[first]) | (at != at[first]))
-    return {"docs": docs[later], "marks": marks[later], "starts": at[later].astype(np.int32), "counts": np.ones(len(later), np.int32)}
+    later = later[np.lexsort((at[later], marks[later], docs[later]))]
+    docs, marks, at = docs[later], marks[later], at[later]
+    new = np.ones(len(later), dtype=bool)
+    new[1:] = (docs[1:] != docs[:-1]) | (marks[1:] != marks[:-1]) | (at[1:] != at[:-1] + 1)
+    begin = np.flatnonzero(new)
+    return {"docs": docs[begin], "marks": marks[begin], "starts": at[begin].astype(np.int32),
+            "counts": np.diff(np.append(begin, len(later))).astype(np.int32)}
+
+
+def _narrowed(rows: Columns, data: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, step: int) -> Iterator[tuple[Columns, np.ndarray, np.ndarray]]:
+    """Cut pieces with one anchor to the windows that start at ``step`` neighbouring distances before it.
+
+    All windows of such a part hold the stretch of WIDTH - step + 1 bytes that lies at one distance from
+    the anchor, so only parts with equal stretches can have windows in common. The stretch's hash takes the
+    place of the anchor's.
+    """
+    for back in range(0, WIDTH - GRAM + 1, step):
+        core = rows["anchors"] - back
+        begin, end = np.maximum(core - step + 1, 0), np.minimum(core + WIDTH, lengths)
+        use = np.flatnonzero((core >= 0) & (end - begin >= WIDTH))
+        part, begin, size = _take(rows, use), begin[use], (end - begin)[use]
+        starts = firsts[use] + begin
+        part |= {"starts": (part["starts"] + begin).astype(np.int32), "counts": (size - WIDTH + 1).astype(np.int32),
+                 "anchors": (part["anchors"] - begin).astype(np.int32), "grams": _stretches(data, firsts[use] + core[use], WIDTH - step + 1)}
+        yield part, starts, size
+
+
+def _compare(rows: Columns, data: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, step: int = CORE_STEP) -> Iterator[Columns]:
+    """Repeated windows of pieces of which those with equal grams may have some in common.
+
+    A group of more than MERGE_BYTES is divided by stretches around the anchor, and those of its parts
+    that are still as large by longer ones, at last by whole windows. Equal parts are settled on the way.
+    """
+    order = np.argsort(rows["grams"], kind="stable")
+    grams, sizes = rows["grams"][order], lengths[order]
+    bounds = np.append(np.flatnonzero(np.append(True, grams[1:] != grams[:-1])), len(grams)) if len(grams) else np.zeros(1, np.int64)
+    ends, a = np.append(0, np.cumsum(sizes))[bounds], 0
+    while a < len(bounds) - 1:
+        b = max(a + 1, int(np.searchsorted(ends, ends[a] + MERGE_BYTES, side="right")) - 1)
+        part = np.sort(order[bounds[a]:bounds[b]])
+        if ends[b] - ends[a] <= MERGE_BYTES or len(part) == 1:
+            size = lengths[part]
+            flat = data[np.arange(size.sum()) + np.repeat(firsts[part] - np.cumsum(size) + size, size)]
+            yield _repeated_windows(_take(rows, part), flat, size)
+        else:
+            for own, starts, size in _narrowed(_take(rows, part), data, firsts[part], lengths[part], step):
+                own |= {"contents": _stretches(data, starts, size), "places": starts}
+                opened, repeated = _settle(own)
+                yield {c: repeated[c] for c in REPEAT}
+                if step > 1:
+                    opened = _take(opened, _shared(opened["grams"]))
+                    opened = _take(opened, np.argsort(opened["places"], kind="stable"))
+                    yield from _compare(opened, data, opened["places"], opened["counts"].astype(np.int64) + WIDTH - 1, max(1, step // 4))
+        a = b
 
 
 def _comparer(buckets: int):
@@ -232,20 +304,8 @@ def _comparer(buckets: int):
         lengths = rows["counts"].astype(np.int64) + WIDTH - 1
         firsts = np.cumsum(lengths) - lengths
         keep = _with_equal_cores(rows, data, firsts, lengths)
-        keep = keep[np.argsort(rows["grams"][keep], kind="stable")]
-        rows, firsts, lengths = _take(rows, keep), firsts[keep], lengths[keep]
-        grams, ends = rows["grams"], np.cumsum(lengths)
-        bounds = np.append(np.flatnonzero(np.append(True, grams[1:] != grams[:-1])), len(grams)) if len(grams) else np.zeros(1, np.int64)
-        a = 0
-        while a < len(bounds) - 1:
-            done = ends[bounds[a] - 1] if bounds[a] else 0
-            b = max(a + 1, int(np.searchsorted(ends[bounds[1:] - 1], done + MERGE_BYTES, side="right")))
-            part = np.arange(bounds[a], bounds[b])
-            size = lengths[part]
-            flat = data[np.arange(size.sum()) + np.repeat(firsts[part] - np.cumsum(size) + size, size)]
-            found = _repeated_windows(_take(rows, part), flat, size)
+        for found in _compare(_take(rows, keep), data, firsts[keep], lengths[keep]):
             yield _pack(found, _by_document(found, buckets), True, REPEAT)
-            a = b
     return compared
 
 
@@ -287,21 +347,21 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, as_text: bool = False)
     to. Columns with the names of the new ones are replaced.
     """
     folder = workspace(spark, "repeated-text")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = 8 * partitions
     docs = docs.drop("left_bytes", "left_text", "n_removed", "n_spans")
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES)
 
-    cut = texts.mapInArrow(_cutter(buckets), _schema(PIECE)).repartition(partitions, "bucket")
+    cut = texts.mapInArrow(_cutter(buckets), _schema(PIECE)).repartitionById(buckets, F.col("bucket").cast("int"))
     cut.mapInArrow(_matcher(buckets), _schema(PIECE)).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
 
-    opened = _document_rows(pieces, OPEN, False, partitions)
+    opened = _document_rows(pieces, OPEN, False, buckets)
     fetched = texts.join(opened, F.col("doc_id") == F.col("piece_doc")).mapInArrow(_fetcher(buckets), _schema(FETCHED))
-    fetched.repartition(partitions, "bucket").mapInArrow(_comparer(buckets), _schema(REPEAT)).write.parquet(f"{folder}/windows")
+    fetched.repartitionById(buckets, F.col("bucket").cast("int")).mapInArrow(_comparer(buckets), _schema(REPEAT)).write.parquet(f"{folder}/windows")
 
     repeats = pieces.select("bucket", "settled", *REPEAT).union(spark.read.parquet(f"{folder}/windows"))
-    repeats = _document_rows(repeats, REPEAT, True, partitions).withColumnsRenamed({"starts": "piece_starts", "counts": "piece_counts"})
+    repeats = _document_rows(repeats, REPEAT, True, buckets).withColumnsRenamed({"starts": "piece_starts", "counts": "piece_counts"})
     mark = "repeated_text_mark"
     rows = docs.mapInArrow(_marker(docs.columns), T.StructType([*docs.schema.fields, T.StructField(mark, T.LongType())]))
     joined = rows.join(repeats, (F.col("doc_id") == F.col("piece_doc")) & (F.col(mark) == F.col("piece_mark")), "left")

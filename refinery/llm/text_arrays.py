@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 """Texts are taken together up to this size; a longer text is a block of its own."""
 
 _BASE = 0x9E3779B97F4A7C15

@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from refinery.llm import interleave, repeated_text
+from refinery.llm import interleave, repeated_text, text_arrays
 from tests.llm.rows import ODD_TEXTS, documents, edited, prose
 
 
@@ -41,6 +41,28 @@ def test_same_bytes_removed_as_by_a_plain_search(spark):
     assert found(spark, documents(spark, texts)) == expected(dict(enumerate(texts)))
 
 
+def test_large_groups_are_divided_and_lose_nothing(spark, monkeypatch):
+    """A passage that all of many made-up documents share, with other text around it, is compared in small groups."""
+    pick = random.Random(5)
+    shared = [prose(k, 60)[:60 + 15 * k] for k in range(5)]
+    texts = ["".join(prose(10 * i + k, 6)[:pick.randrange(30, 60)] + pick.choice(shared) for k in range(4)) for i in range(80)]
+    data = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+    sizes, compare = [], repeated_text.equal_windows
+    monkeypatch.setattr(repeated_text, "MERGE_BYTES", 1000)
+    monkeypatch.setattr(repeated_text, "equal_windows", lambda flat, *args: sizes.append(len(flat)) or compare(flat, *args))
+    block = text_arrays.Block(0, np.concatenate(data), np.cumsum([0, *map(len, data)]))
+    opened, repeated = repeated_text._settle(repeated_text._pieces(block, np.arange(len(texts))))
+    opened = repeated_text._take(opened, np.lexsort((opened["starts"], opened["docs"])))
+    lengths = opened["counts"].astype(np.int64) + 99
+    flat = np.concatenate([data[d][s:s + n] for d, s, n in zip(opened["docs"], opened["starts"], lengths)])
+    gone = [np.zeros(len(d), bool) for d in data]
+    for rows in [repeated, *repeated_text._compare(opened, flat, np.cumsum(lengths) - lengths, lengths)]:
+        for doc, start, count in zip(rows["docs"], rows["starts"], rows["counts"]):
+            gone[doc][start:start + count + 99] = True
+    assert [int(g.sum()) for g in gone] == [x[1] for x in expected(dict(enumerate(texts))).values()]
+    assert sum(g.sum() for g in gone) > 1000 and 0 < max(sizes) <= 1000
+
+
 def test_empty_table_missing_ids_and_repeated_ids(spark):
     assert found(spark, documents(spark, ["x"]).filter("false")) == {}
     text = prose(1, 60)
