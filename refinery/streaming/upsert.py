@@ -34,12 +34,16 @@ def start_upsert(stream: DataFrame, target: VersionedTable, checkpoint: str,
     return writer.start()
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the Parquet files of the table at ``path`` (a file or a folder)."""
+def stream_files(spark: SparkSession, path: str, schema: str, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """A stream of the Parquet files of the table at ``path`` (a file or a folder).
+
+    A batch takes files up to ``max_bytes_per_trigger``, one at least. Every batch has a fixed cost and adds
+    to what later ones read, so their number must follow the size of the feed and not its number of files.
+    """
     from refinery.sources.files import stream_location
 
     folder, name = stream_location(spark, path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
     if name:
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(folder)

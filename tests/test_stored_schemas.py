@@ -11,7 +11,9 @@ from refinery.operators.ledger import KeyLedger
 from refinery.operators.merge import VersionedTable
 from refinery.plans import collisions, crime
 from refinery.plans.audit import AuditStore, recorded_run
-from refinery.sources.schemas import COLLISION_REPORTS, INCIDENT_REPORTS
+from refinery.sources.schemas import COLLISION_REPORTS, FILE_CATEGORIES, FILE_REGISTRY, INCIDENT_REPORTS, LANDED_FILES
+from refinery.streaming.registration import StreamRegistry, start_registration
+from refinery.streaming.upsert import stream_files
 
 
 def incidents(spark, rows: list[tuple]):
@@ -126,3 +128,24 @@ def test_collision_store_follows_its_deliveries(spark, tmp_path, sf0001):
     versions = {name: table.last_version() for name, table in store.tables.items()}
     store.deliver(feed.filter(F.year("data_loaded_at") == years[-1]), years[-1], years[-1] - 4, {})
     assert {name: table.last_version() for name, table in store.tables.items()} == versions
+
+
+def small_files(df, key: str, path: str) -> str:
+    """``df`` as a folder of four files."""
+    for i in range(4):
+        df.filter(F.col(key) % 4 == i).coalesce(1).write.mode("append").parquet(path)
+    return path
+
+
+def test_small_files_are_registered_together(spark, tmp_path):
+    day = dt.datetime(2024, 1, 1)
+    spark.createDataFrame([(7, "known", None)], FILE_CATEGORIES).write.parquet(f"{tmp_path}/file_categories.parquet")
+    spark.createDataFrame([(3, 7, "/old")], FILE_REGISTRY).write.parquet(f"{tmp_path}/file_registry.parquet")
+    rows = [{"Arrival_Id": i, "File_Path": f"/f{i}", "File_Category_Name": ["known", "new"][i % 2], "Arrived_At": day} for i in range(8)]
+    source = small_files(spark.createDataFrame(rows, LANDED_FILES), "Arrival_Id", f"{tmp_path}/landed")
+    for size, batches in [(1 << 30, 1), (1, 4)]:
+        registry = StreamRegistry(spark, f"{tmp_path}/registry-{size}", str(tmp_path))
+        start_registration(stream_files(spark, source, LANDED_FILES, size), registry, f"{tmp_path}/progress-{size}").awaitTermination()
+        assert spark.read.parquet(f"{registry.path}/files").select("batch_id").distinct().count() == batches
+        assert sorted((r.Arrival_Id, r.File_Category_Id) for r in registry.files().collect()) == [(i, 7 + i % 2) for i in range(8)]
+        assert sorted(r.File_Id for r in registry.files().collect()) == list(range(4, 12))
