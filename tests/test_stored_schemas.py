@@ -13,7 +13,7 @@ from refinery.plans import collisions, crime
 from refinery.plans.audit import AuditStore, recorded_run
 from refinery.sources.schemas import COLLISION_REPORTS, FILE_CATEGORIES, FILE_REGISTRY, INCIDENT_REPORTS, LANDED_FILES
 from refinery.streaming.registration import StreamRegistry, start_registration
-from refinery.streaming.upsert import stream_files
+from refinery.streaming.upsert import run_upsert, stream_files
 
 
 def incidents(spark, rows: list[tuple]):
@@ -149,3 +149,11 @@ def test_small_files_are_registered_together(spark, tmp_path):
         assert spark.read.parquet(f"{registry.path}/files").select("batch_id").distinct().count() == batches
         assert sorted((r.Arrival_Id, r.File_Category_Id) for r in registry.files().collect()) == [(i, 7 + i % 2) for i in range(8)]
         assert sorted(r.File_Id for r in registry.files().collect()) == list(range(4, 12))
+
+
+def test_small_files_are_merged_together(spark, tmp_path):
+    feed = incidents(spark, [(i % 5, str(i), "10:00", "X", 1 + i) for i in range(12)])
+    source = small_files(feed, "IncidentNum", f"{tmp_path}/feed")
+    found = run_upsert(spark, source, INCIDENT_REPORTS, f"{tmp_path}/target", [crime.KEY], crime.VERSION_ORDER, f"{tmp_path}/progress")
+    assert sorted((r.PdId, r.IncidentNum) for r in found.collect()) == [(0, "10"), (1, "11"), (2, "7"), (3, "8"), (4, "9")]
+    assert VersionedTable(spark, f"{tmp_path}/target", [crime.KEY], crime.VERSION_ORDER).last_version() == 1
