@@ -53,18 +53,28 @@ def incident_violations(feed: DataFrame) -> DataFrame:
     return exploded_errors(checked_current(feed), [KEY])
 
 
+def marked_current(feed: DataFrame) -> DataFrame:
+    """``checked_current`` with ``__first``: whether a record has the smallest PdId of its IncidentNum.
+
+    The smallest PdIds are found on key and version columns only, and then join the current versions where
+    these are grouped already, so whole rows are shuffled once.
+    """
+    numbers = latest_versions(feed.select(KEY, *VERSION_ORDER, "IncidentNum"), [KEY], VERSION_ORDER)
+    # a struct, since NULL counts as the smallest PdId
+    firsts = numbers.groupBy("IncidentNum").agg(F.min(F.struct(KEY)).alias("r")).select(F.col(f"r.{KEY}").alias("__first_key"))
+    current = checked_current(feed)
+    return (current.join(firsts, F.col(KEY) == F.col("__first_key"), "left")
+            .select(*current.columns, (F.col(KEY).isNull() | F.col("__first_key").isNotNull()).alias("__first")))
+
+
 def loaded_incidents(feed: DataFrame) -> DataFrame:
     """Per IncidentNum the current record with the smallest PdId, unless it fails a check."""
-    return loaded_from_checked(checked_current(feed), feed.columns)
+    return loaded_from_marked(marked_current(feed))
 
 
-def loaded_from_checked(current: DataFrame, columns: list[str]) -> DataFrame:
-    """``loaded_incidents`` over already checked current versions: a grouped ``min`` over a
-    struct led by PdId, partial on the map side."""
-    others = [c for c in current.columns if c not in (KEY, "IncidentNum")]
-    first = (current.groupBy("IncidentNum").agg(F.min(F.struct(KEY, *others)).alias("r"))
-                    .select("IncidentNum", *[F.col(f"r.{c}").alias(c) for c in [KEY, *others]]))
-    return first.filter(F.size("__errors") == 0).select(*columns)
+def loaded_from_marked(current: DataFrame) -> DataFrame:
+    """``loaded_incidents`` over marked current versions."""
+    return current.filter(F.col("__first") & (F.size("__errors") == 0)).drop("__first", "__errors")
 
 
 def location_table(loaded: DataFrame) -> DataFrame:
@@ -81,11 +91,12 @@ def incident_rows(loaded: DataFrame, locations: DataFrame) -> DataFrame:
     The location join is null-safe on four columns. A hot address (one location for a large
     share of incidents) is split across tasks by adaptive skew-join handling, or avoided when
     the location table is small enough to broadcast."""
-    with_loc = loaded.join(
+    rows = loaded.select("IncidentNum", "IncidentCode", "Category", "Description", combine_date_time("Date", "Time").alias("DateTime"),
+                         "DayOfWeek", "Resolution", *LOCATION_COLUMNS)
+    with_loc = rows.join(
         locations.select(*[F.col(c).alias(f"__l_{c}") for c in LOCATION_COLUMNS], "LocationID"),
         [F.col(c).eqNullSafe(F.col(f"__l_{c}")) for c in LOCATION_COLUMNS], "left")
-    return with_loc.select("IncidentNum", "IncidentCode", "Category", "Description", combine_date_time("Date", "Time").alias("DateTime"),
-                           "DayOfWeek", "Resolution", "LocationID")
+    return with_loc.drop(*LOCATION_COLUMNS, *[f"__l_{c}" for c in LOCATION_COLUMNS])
 
 
 def incident_table(loaded: DataFrame, locations: DataFrame) -> DataFrame:
@@ -115,8 +126,8 @@ class CrimeStore:
         written; a repeated refresh changes nothing.
         """
         run["Initial_Count_Of_Records"] = feed.count()
-        checked = materialize(checked_current(feed))
-        loaded = materialize(loaded_from_checked(checked, feed.columns))
+        checked = materialize(marked_current(feed))
+        loaded = loaded_from_marked(checked)
         old, new = self.releases.current(), self.releases.new()
         owner = old or "first load"
 
@@ -132,7 +143,7 @@ class CrimeStore:
         known = stored("Incident", "IncidentID BIGINT, IncidentNum STRING")
         incidents = keep_keys(rows, known, ["IncidentNum"], "IncidentID", ["IncidentNum"], self.ledger, "Incident", owner)
         write_table(incidents.select("IncidentID", *rows.columns), f"{new}/Incident")
-        write_table(left_out_incidents(checked, loaded), f"{new}/Left_Out")
+        write_table(left_out_incidents(checked), f"{new}/Left_Out")
         self.releases.commit(new)
 
         failed = checked.filter(F.size("__errors") > 0)
@@ -169,11 +180,11 @@ def load_crime_schema(spark: SparkSession, root: str, out_root: str | None = Non
     with recorded_run(AuditStore.create(spark, f"{out}/audit", seed_root=root), root, "incident_reports", "PoliceIncidents") as run:
         feed = read_incidents(spark, root)
         run["Initial_Count_Of_Records"] = feed.count()
-        checked = materialize(checked_current(feed))
-        loaded = materialize(loaded_from_checked(checked, feed.columns))
+        checked = materialize(marked_current(feed))
+        loaded = loaded_from_marked(checked)
         write_table(location_table(loaded), f"{out}/Location")
         write_table(incident_table(loaded, spark.read.parquet(f"{out}/Location")), f"{out}/Incident")
-        write_table(left_out_incidents(checked, loaded), f"{out}/Left_Out")
+        write_table(left_out_incidents(checked), f"{out}/Left_Out")
         incidents = spark.read.parquet(f"{out}/Incident")
         run["Count_Of_Processed_Records"] = incidents.count()
         run["Count_Of_Error_Records"] = spark.read.parquet(f"{out}/Left_Out").filter("reason = 'failed checks'").count()
@@ -199,12 +210,13 @@ def refresh_crime_schema(spark: SparkSession, root: str, out_root: str | None =
     return schema.read("Incident")
 
 
-def left_out_incidents(current: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Checked current records the crime schema does not load, with the reason: failed
+def left_out_incidents(current: DataFrame) -> DataFrame:
+    """Marked current records the crime schema does not load, with the reason: failed
     checks, or a smaller PdId holding the same IncidentNum."""
-    return (current.join(loaded.select(KEY), KEY, "left_anti")
+    failed = F.size("__errors") > 0
+    return (current.filter(failed | ~F.col("__first"))
                    .select(KEY, "IncidentNum",
-                           F.when(F.size("__errors") > 0, F.lit("failed checks"))
+                           F.when(failed, F.lit("failed checks"))
                             .otherwise(F.lit("incident number held by a smaller PdId")).alias("reason")))
 
 

@@ -46,6 +46,16 @@ def test_refresh_keeps_keys_and_gives_none_twice(spark, tmp_path):
     assert state(store)[0] == {"a": (1, 1), "c": (2, 2), "e": (5, 5)}
 
 
+def test_whole_incidents_are_grouped_once(spark):
+    # PdId 1 moves from a to b, where it comes before 3; 2 fails a check; NULL comes before 5
+    rows = [(1, "a", "10:00", "X", 1), (1, "b", "10:00", "X", 2), (2, "c", "99:00", "X", 1), (3, "b", "10:00", "X", 1), (4, "c", "10:00", "X", 1),
+            (None, "e", "10:00", "X", 1), (5, "e", "10:00", "X", 1), (6, "a", "10:00", "X", 1), (7, None, "10:00", "X", 1), (8, None, "10:00", "X", 1)]
+    loaded = crime.loaded_incidents(incidents(spark, rows))
+    assert {(r.PdId, r.IncidentNum) for r in loaded.collect()} == {(1, "b"), (None, "e"), (6, "a"), (7, None)}
+    plan = loaded._jdf.queryExecution().sparkPlan().toString()
+    assert len([line for line in plan.splitlines() if "partial_m" in line and "Description" in line]) == 1
+
+
 def test_failed_refresh_is_recorded_and_leaves_the_tables(spark, tmp_path, sf0001, monkeypatch):
     store, audit = crime.CrimeStore(spark, f"{tmp_path}/crime"), AuditStore.create(spark, f"{tmp_path}/audit")
     store.refresh(incidents(spark, [(1, "a", "10:00", "X", 1)]), {})
