@@ -51,13 +51,14 @@ class VersionedTable:
         self.spark.createDataFrame([(version, kind, tag)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
         return version
 
-    def merge(self, batch: DataFrame, version: int | None = None, tag: str | None = None) -> int:
-        """Merge ``batch`` and return its version.
+    def merge(self, batch: DataFrame, version: int | None = None, tag: str | None = None, one_per_key: bool = False) -> int:
+        """Merge ``batch`` and return its version. ``one_per_key`` tells that no key repeats in it, so that it is
+        written without a shuffle.
 
         ``tag`` names the batch (a stream's checkpoint and batch ID): merged again under the same tag, it
         takes the place of what it wrote before. Without a known tag or ``version`` it is the next version.
         """
-        return self._write(latest_versions(batch, self.key, self.order), ROWS, version, tag)
+        return self._write(batch if one_per_key else latest_versions(batch, self.key, self.order), ROWS, version, tag)
 
     def delete(self, keys: DataFrame, tag: str | None = None) -> int:
         """Delete the rows of ``keys`` as they are now; rows merged later under such a key are new."""

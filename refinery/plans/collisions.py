@@ -170,11 +170,12 @@ class CollisionStore:
         self.current.merge(rows.withColumn("__errors", error_array(collision_checks(rows))), tag=tag)
         valid = self.current.read().filter(F.size("__errors") == 0).drop("__errors")
         kept = valid.filter(F.coalesce(F.substring("collision_datetime", 1, 4).cast("int") >= oldest_year, F.lit(True)))
-        digest = F.xxhash64(*[F.col(c) for c in kept.columns])
+        kept = materialize(kept.withColumn("digest", F.xxhash64(*[F.col(c) for c in kept.columns])))
         old = materialize(self.stored.read(f"{KEY} BIGINT, collision_id BIGINT, digest BIGINT, delivery INT"))
-        now = materialize(keep_keys(kept.withColumn("digest", digest), old, [KEY], "collision_id", [KEY], self.ledger, "Collision", tag))
-
-        changed = materialize(now.join(old.select(KEY, "digest"), [KEY, "digest"], "left_anti"))
+        # keys are given to narrow rows, and only reports that changed are taken whole
+        now = materialize(keep_keys(kept.select(KEY, "digest"), old, [KEY], "collision_id", [KEY], self.ledger, "Collision", tag))
+        keys = now.join(old.select(KEY, "digest"), [KEY, "digest"], "left_anti").select(F.col(KEY).alias("__changed"), "collision_id")
+        changed = materialize(kept.join(keys, F.col(KEY).eqNullSafe(F.col("__changed"))).drop("__changed"))
         gone = materialize(old.join(now.select(KEY), KEY, "left_anti").select(KEY, "collision_id"))
         number = F.lit(delivery).alias("delivery")
         parent, *children = self.tables
@@ -185,13 +186,13 @@ class CollisionStore:
                 list(pool.map(lambda name: self.tables[name].delete(gone), children))
                 self.tables[parent].delete(gone)
             if not changed.isEmpty():
-                self.tables[parent].merge(new[parent])
-                list(pool.map(lambda name: self.tables[name].merge(new[name]), children))
+                self.tables[parent].merge(new[parent], one_per_key=True)
+                list(pool.map(lambda name: self.tables[name].merge(new[name], one_per_key=True), children))
         # last, since a repeated delivery finds by these what it still has to do
         if not gone.isEmpty():
             self.stored.delete(gone)
         if not changed.isEmpty():
-            self.stored.merge(changed.select(KEY, "collision_id", "digest", number))
+            self.stored.merge(changed.select(KEY, "collision_id", "digest", number), one_per_key=True)
         run["Count_Of_Processed_Records"] = changed.count()
 
 

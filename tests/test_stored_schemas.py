@@ -116,6 +116,15 @@ def test_changes_are_small_and_resolved_when_read(spark, tmp_path):
     assert table.read().count() == 100
 
 
+def test_rows_with_one_per_key_are_written_as_they_lie(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/t", ["k"], ["v"])
+    table.merge(spark.range(0, 6, 1, 3).selectExpr("id AS k", "1 AS v"), one_per_key=True)
+    table.merge(spark.range(0, 2, 1, 1).selectExpr("id AS k", "2 AS v"), one_per_key=True)
+    # no shuffle: the three partitions are still three files
+    assert spark.read.parquet(f"{tmp_path}/t/rows-1").select(F.input_file_name()).distinct().count() == 3
+    assert {r.k: r.v for r in table.read().collect()} == {0: 2, 1: 2, 2: 1, 3: 1, 4: 1, 5: 1}
+
+
 def test_collision_store_follows_its_deliveries(spark, tmp_path, sf0001):
     feed = collisions.read_collisions(spark, sf0001)
     result = collisions.maintain_collision_store(spark, sf0001, str(tmp_path))
